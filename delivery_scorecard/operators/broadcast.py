@@ -1,0 +1,17 @@
+"""Size-checked broadcast of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows.
+
+    The check reads at most max_rows + 1 rows. A larger table is returned unmarked, and the
+    planner falls back to a shuffled sort-merge join on the same keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
