@@ -49,8 +49,27 @@ def assert_same_rows(spark_df, con, sql: str) -> int:
     cols, expected = rows_of_duck(con, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = rows_of_spark(spark_df)
-    if Counter(got) != Counter(expected):
+    if Counter(got) != Counter(expected) and not _close(got, expected):
         missing = list((Counter(expected) - Counter(got)).elements())[:5]
         extra = list((Counter(got) - Counter(expected)).elements())[:5]
         raise AssertionError(f"{len(got)} vs {len(expected)} rows; missing {missing}; extra {extra}")
     return len(got)
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, round(v, 4)) if isinstance(v, float) else (2, str(v))
+                 for v in row)
+
+
+def _close(got: list[tuple], expected: list[tuple]) -> bool:
+    """Rows agree after sorting, floats within a relative 1e-9 (sums in another order)."""
+    if len(got) != len(expected):
+        return False
+    for a, b in zip(sorted(got, key=_key), sorted(expected, key=_key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif x != y:
+                return False
+    return True
