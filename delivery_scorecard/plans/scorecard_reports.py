@@ -15,7 +15,7 @@ from ..functions import calendar_key
 from ..operators.broadcast import broadcast_if_bounded
 from ..rules import DE, MAX_CALENDAR_ROWS, MarketRules
 from ..schemas import SCORED_CATEGORIES
-from ..sources.tables import Tables, scan_calendar
+from ..sources.tables import Tables, job_over_tables, scan_calendar
 from .de import DE_EXTRACT_SQL, DE_SCORECARD_SQL, DE_SCORED_LINES_SQL, de_extract, de_scorecard
 
 SCORES = ("ot_score", "if_score", "iq_score", "composite_score")
@@ -327,42 +327,35 @@ def dc_week_composite_quantiles_approx(tables: Tables, accuracy: int = 10_000) -
                                                   enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-def _job(fn):
-    def run(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(Tables(spark, folder))
-    run.__name__ = f"{fn.__name__}_job"
-    run.__qualname__ = run.__name__
-    run.__doc__ = f"{(fn.__doc__ or '').strip()} Reads the tables under `folder`."
-    return run
-
-
-supplier_week_scorecard_job = _job(supplier_week_scorecard)
-supplier_scorecard_job = _job(supplier_scorecard)
-dc_week_scorecard_job = _job(dc_week_scorecard)
-category_week_scorecard_job = _job(category_week_scorecard)
-supplier_dc_scorecard_job = _job(supplier_dc_scorecard)
-sku_scorecard_job = _job(sku_scorecard)
-supplier_week_quantities_job = _job(supplier_week_quantities)
-worst_suppliers_per_week_job = _job(worst_suppliers_per_week)
-supplier_week_rank_job = _job(supplier_week_rank)
-supplier_rolling_scorecard_job = _job(supplier_rolling_scorecard)
-supplier_week_change_job = _job(supplier_week_change)
-supplier_late_streaks_job = _job(supplier_late_streaks)
-dc_category_pivot_job = _job(dc_category_pivot)
-de_week_totals_job = _job(de_week_totals)
-ot_bin_distribution_job = _job(ot_bin_distribution)
-if_bin_distribution_job = _job(if_bin_distribution)
-over_delivered_lines_job = _job(over_delivered_lines)
-undelivered_lines_job = _job(undelivered_lines)
-unscored_lines_job = _job(unscored_lines)
-order_level_otif_job = _job(order_level_otif)
-scorecard_grouping_sets_job = _job(scorecard_grouping_sets)
-supplier_activity_span_job = _job(supplier_activity_span)
-supplier_share_per_dc_job = _job(supplier_share_per_dc)
-weekday_lateness_job = _job(weekday_lateness)
-calendar_dropped_lines_job = _job(calendar_dropped_lines)
-time_dev_quantiles_approx_job = _job(time_dev_quantiles_approx)
-dc_week_composite_quantiles_approx_job = _job(dc_week_composite_quantiles_approx)
+
+
+supplier_week_scorecard_job = job_over_tables(supplier_week_scorecard)
+supplier_scorecard_job = job_over_tables(supplier_scorecard)
+dc_week_scorecard_job = job_over_tables(dc_week_scorecard)
+category_week_scorecard_job = job_over_tables(category_week_scorecard)
+supplier_dc_scorecard_job = job_over_tables(supplier_dc_scorecard)
+sku_scorecard_job = job_over_tables(sku_scorecard)
+supplier_week_quantities_job = job_over_tables(supplier_week_quantities)
+worst_suppliers_per_week_job = job_over_tables(worst_suppliers_per_week)
+supplier_week_rank_job = job_over_tables(supplier_week_rank)
+supplier_rolling_scorecard_job = job_over_tables(supplier_rolling_scorecard)
+supplier_week_change_job = job_over_tables(supplier_week_change)
+supplier_late_streaks_job = job_over_tables(supplier_late_streaks)
+dc_category_pivot_job = job_over_tables(dc_category_pivot)
+de_week_totals_job = job_over_tables(de_week_totals)
+ot_bin_distribution_job = job_over_tables(ot_bin_distribution)
+if_bin_distribution_job = job_over_tables(if_bin_distribution)
+over_delivered_lines_job = job_over_tables(over_delivered_lines)
+undelivered_lines_job = job_over_tables(undelivered_lines)
+unscored_lines_job = job_over_tables(unscored_lines)
+order_level_otif_job = job_over_tables(order_level_otif)
+scorecard_grouping_sets_job = job_over_tables(scorecard_grouping_sets)
+supplier_activity_span_job = job_over_tables(supplier_activity_span)
+supplier_share_per_dc_job = job_over_tables(supplier_share_per_dc)
+weekday_lateness_job = job_over_tables(weekday_lateness)
+calendar_dropped_lines_job = job_over_tables(calendar_dropped_lines)
+time_dev_quantiles_approx_job = job_over_tables(time_dev_quantiles_approx)
+dc_week_composite_quantiles_approx_job = job_over_tables(dc_week_composite_quantiles_approx)
 
 
 # Reference SQL (DuckDB dialect) of the reports, each over the scorecard reference SQL.

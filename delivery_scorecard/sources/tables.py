@@ -7,7 +7,7 @@ optimizer).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,3 +106,12 @@ def read_score_table(spark: SparkSession, path: str, schema: StructType, fmt: st
     if fmt == "csv":
         reader = reader.option("header", True)
     return conform(reader.load(path), schema)
+
+
+def job_over_tables(fn: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Turn a function of the input tables into a job of (spark, folder of the tables)."""
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return fn(Tables(spark, folder))
+    run.__name__ = run.__qualname__ = f"{fn.__name__}_job"
+    run.__doc__ = f"{(fn.__doc__ or '').strip()} Reads the tables under `folder`."
+    return run
