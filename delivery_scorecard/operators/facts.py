@@ -110,11 +110,50 @@ def receipt_groups(delivery_line: DataFrame) -> DataFrame:
                     (F.col("rejected") * F.col("n")).alias("rejected_qty")))
 
 
+def receipt_counts(delivery_line: DataFrame) -> DataFrame:
+    """Per delivery, SKU and description: surviving rows and their received and palletised
+    sums, and rows with a reject reason and their rejected sum.
+
+    One aggregation that needs nothing but the rows of its own group, so it can be kept by a
+    streaming aggregation; `receipt_groups_from_counts` turns it into the receipts groups.
+    """
+    surviving = ~is_palletising_error()
+    rejected = has_reject_reason()
+    return (delivery_line.groupBy("delivery_id", "prod_code", "prod_description")
+            .agg(F.count(F.when(surviving, F.lit(1))).alias("n"),
+                 F.sum(F.when(surviving, F.col("received_qty"))).alias("received"),
+                 F.sum(F.when(surviving, F.col("palletised_usable_qty"))).alias("palletised"),
+                 F.count(F.when(rejected, F.lit(1))).alias("m_part"),
+                 F.sum(F.when(rejected, F.col("rejected_qty"))).alias("rejected_part")))
+
+
+def receipt_groups_from_counts(counts: DataFrame) -> DataFrame:
+    """The receipts groups of `receipt_groups`, built from `receipt_counts`.
+
+    Rejected rows count per delivery and SKU whatever their description, so their parts are
+    summed over descriptions before the multiplication.
+    """
+    per_sku = (counts.groupBy("delivery_id", "prod_code")
+               .agg(F.sum("m_part").alias("m"), F.sum("rejected_part").alias("rejected"))
+               .where(F.col("m") > 0))
+    mult = F.coalesce(F.col("m"), F.lit(1))
+    return (counts.where(F.col("n") > 0).join(per_sku, ["delivery_id", "prod_code"], "left")
+            .select("delivery_id", "prod_code", "prod_description",
+                    (F.col("received") * mult).alias("received_qty"),
+                    (F.col("palletised") * mult).alias("palletised_usable_qty"),
+                    (F.col("rejected") * F.col("n")).alias("rejected_qty")))
+
+
 def agg_receipts(delivery: DataFrame, delivery_line: DataFrame) -> DataFrame:
     """Receipts per (po_id, prod_code, prod_description): window, last arrival and unit sums."""
+    return agg_receipts_from_groups(delivery, receipt_groups(delivery_line))
+
+
+def agg_receipts_from_groups(delivery: DataFrame, groups: DataFrame) -> DataFrame:
+    """Receipts per (po_id, prod_code, prod_description) from the receipts groups."""
     heads = delivery.select("delivery_id", "po_id", "delivery_start_time", "delivery_end_time",
                             "delivery_date")
-    return (receipt_groups(delivery_line).join(heads, "delivery_id", "inner")
+    return (groups.join(heads, "delivery_id", "inner")
             .groupBy("po_id", "prod_code", "prod_description")
             .agg(F.min("delivery_start_time").alias("delivery_date_time_start"),
                  F.max("delivery_end_time").alias("delivery_date_time_end"),

@@ -30,15 +30,31 @@ def lake_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (spark.checkpoint.dir).
 
-    Streaming progress and lineage cuts go below it; a job refuses to run without one rather
-    than fall back to a machine-local folder.
+    Streaming progress and lineage cuts go below it. Where the session names none, the
+    `_checkpoints` folder of the lake is set as the session's checkpoint folder, so lineage
+    cuts land in the same shared storage as the published tables.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{lake_root(spark)}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists at a Hadoop URI."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a single file (not a folder) at a Hadoop URI."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
     """Write `df` as a parquet table, replacing earlier contents by default."""
