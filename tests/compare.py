@@ -73,3 +73,14 @@ def _close(got: list[tuple], expected: list[tuple]) -> bool:
             elif x != y:
                 return False
     return True
+
+
+def assert_same_frames(got_df, expected_df) -> int:
+    """Two Spark DataFrames hold the same columns and the same multiset of rows."""
+    assert list(got_df.columns) == list(expected_df.columns), (got_df.columns, expected_df.columns)
+    got, expected = rows_of_spark(got_df), rows_of_spark(expected_df)
+    if Counter(got) != Counter(expected) and not _close(got, expected):
+        missing = list((Counter(expected) - Counter(got)).elements())[:5]
+        extra = list((Counter(got) - Counter(expected)).elements())[:5]
+        raise AssertionError(f"{len(got)} vs {len(expected)} rows; missing {missing}; extra {extra}")
+    return len(got)
