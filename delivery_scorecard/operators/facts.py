@@ -67,6 +67,21 @@ def last_arrival_per_line(delivery: DataFrame, delivery_line: DataFrame) -> Data
                  F.count("delivery_id").alias("delivery_count")))
 
 
+def join_last_delivery(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Attach the latest arrival per order line; undelivered lines keep a NULL arrival."""
+    return lines.join(arrivals, LINE_KEY, "left")
+
+
+def join_damaged_stock(lines: DataFrame, damaged: DataFrame) -> DataFrame:
+    """Attach net damaged units (rejected_qty) per order line."""
+    return lines.join(damaged, LINE_KEY, "left")
+
+
+def join_out_of_spec(lines: DataFrame, out_of_spec: DataFrame) -> DataFrame:
+    """Attach out-of-spec units per order line (keyed by the order id found in sample ids)."""
+    return lines.join(out_of_spec, LINE_KEY, "left")
+
+
 def agg_damaged_stock(stock_adjustment: DataFrame, label: str = DAMAGED_GOODS_LABEL) -> DataFrame:
     """Net damaged units (from − to) per (po_id, prod_code); negative for corrections."""
     return (filter_by_label(stock_adjustment, "stock_sla_reason", label)
