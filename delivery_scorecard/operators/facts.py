@@ -132,14 +132,19 @@ def receipt_counts(delivery_line: DataFrame) -> DataFrame:
     One aggregation that needs nothing but the rows of its own group, so it can be kept by a
     streaming aggregation; `receipt_groups_from_counts` turns it into the receipts groups.
     """
+    return (delivery_line.groupBy("delivery_id", "prod_code", "prod_description")
+            .agg(*receipt_count_columns()))
+
+
+def receipt_count_columns() -> list:
+    """The aggregate columns of `receipt_counts` (n, received, palletised, m_part, rejected_part)."""
     surviving = ~is_palletising_error()
     rejected = has_reject_reason()
-    return (delivery_line.groupBy("delivery_id", "prod_code", "prod_description")
-            .agg(F.count(F.when(surviving, F.lit(1))).alias("n"),
-                 F.sum(F.when(surviving, F.col("received_qty"))).alias("received"),
-                 F.sum(F.when(surviving, F.col("palletised_usable_qty"))).alias("palletised"),
-                 F.count(F.when(rejected, F.lit(1))).alias("m_part"),
-                 F.sum(F.when(rejected, F.col("rejected_qty"))).alias("rejected_part")))
+    return [F.count(F.when(surviving, F.lit(1))).alias("n"),
+            F.sum(F.when(surviving, F.col("received_qty"))).alias("received"),
+            F.sum(F.when(surviving, F.col("palletised_usable_qty"))).alias("palletised"),
+            F.count(F.when(rejected, F.lit(1))).alias("m_part"),
+            F.sum(F.when(rejected, F.col("rejected_qty"))).alias("rejected_part")]
 
 
 def receipt_groups_from_counts(counts: DataFrame) -> DataFrame:

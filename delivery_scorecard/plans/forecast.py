@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import repair_supplier_name, time_deviation
+from ..functions import exact_hours_between, repair_supplier_name, time_deviation
 from ..sources.tables import Tables
 
 # Days after which a delivery counts half as much as one arriving today.
@@ -123,3 +123,51 @@ def forecast_holdout(tables: Tables, cutoff: datetime, half_life_days: float = H
 def supplier_lateness_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast from all deliveries under `folder`."""
     return supplier_lateness_forecast(Tables(spark, folder))
+
+
+def supplier_lateness_forecast_holdout_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out check of the forecast: fit on deliveries up to the 80 % arrival cut of the
+    tables under `folder`, score the later ones."""
+    tables = Tables(spark, folder)
+    cutoff = delivery_outcomes(tables).agg(F.percentile_approx("arrival", 0.8)).first()[0]
+    return forecast_holdout(tables, cutoff)
+
+
+def supplier_lead_time(tables: Tables) -> DataFrame:
+    """Per supplier: orders that arrived, their deliveries, and the lead time in hours from
+    raising the order to its first arrival (minimum, mean, maximum).
+
+    Deliveries are reduced to one row per order before they meet the orders.
+    """
+    first = (tables.delivery.where(F.col("delivery_date").isNotNull() & F.col("po_id").isNotNull())
+             .groupBy("po_id").agg(F.min("delivery_date").alias("first_arrival"),
+                                   F.count(F.lit(1)).alias("deliveries")))
+    po = tables.purchase_order.select("po_id", repair_supplier_name("supplier").alias("supplier"), "created_at")
+    lead = (po.join(first, "po_id", "inner")
+            .withColumn("lead_hours", exact_hours_between("created_at", "first_arrival")))
+    return lead.groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("lead_hours").alias("min_lead_hours"),
+        F.avg("lead_hours").alias("avg_lead_hours"),
+        F.max("lead_hours").alias("max_lead_hours"))
+
+
+def supplier_lead_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lead times per supplier from the tables under `folder`."""
+    return supplier_lead_time(Tables(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) of the lead times.
+SUPPLIER_LEAD_TIME_SQL = """
+WITH f AS (
+  SELECT po_id, min(delivery_date) AS first_arrival, count(*) AS deliveries
+  FROM delivery WHERE delivery_date IS NOT NULL AND po_id IS NOT NULL GROUP BY po_id),
+l AS (
+  SELECT replace(replace(replace(p.supplier, 'Ã¼', 'ü'), 'Ã¤', 'ä'), 'Â´', '''') AS supplier,
+         f.deliveries,
+         (epoch_us(f.first_arrival) - epoch_us(p.created_at)) / 3600000000.0 AS lead_hours
+  FROM purchase_order p JOIN f ON p.po_id = f.po_id)
+SELECT supplier, count(*) AS orders, sum(deliveries) AS deliveries, min(lead_hours) AS min_lead_hours,
+       avg(lead_hours) AS avg_lead_hours, max(lead_hours) AS max_lead_hours
+FROM l GROUP BY supplier"""

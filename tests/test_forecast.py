@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from delivery_scorecard.plans import forecast as fc
 from delivery_scorecard.sources.tables import Tables
 
+from .compare import assert_same_rows, duck
+
 
 def test_forecast_matches_direct_computation(spark, data_root):
     tables = Tables(spark, str(data_root / "sf0.001"))
@@ -38,3 +40,9 @@ def test_forecast_holds_up_on_later_deliveries(spark, data_root):
     assert 0.0 <= r["brier_forecast"] <= 1.0
     assert r["brier_forecast"] <= r["brier_market_rate"] * 1.02
     assert isinstance(cutoff, datetime)
+
+
+def test_lead_time_matches_sql(spark, data_root):
+    folder = data_root / "odd"
+    got = fc.supplier_lead_time(Tables(spark, str(folder)))
+    assert assert_same_rows(got, duck(folder), fc.SUPPLIER_LEAD_TIME_SQL) > 0
