@@ -327,8 +327,6 @@ def dc_week_composite_quantiles_approx(tables: Tables, accuracy: int = 10_000) -
                                                   enumerate(("p25", "p50", "p75", "p90"))]))
 
 
-
-
 supplier_week_scorecard_job = job_over_tables(supplier_week_scorecard)
 supplier_scorecard_job = job_over_tables(supplier_scorecard)
 dc_week_scorecard_job = job_over_tables(dc_week_scorecard)
