@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import calendar_key
+from ..functions import calendar_key, ratio
 from ..operators.broadcast import broadcast_if_bounded
 from ..rules import DE, MAX_CALENDAR_ROWS, MarketRules
 from ..schemas import SCORED_CATEGORIES
 from ..sources.tables import Tables, job_over_tables, scan_calendar
 from .de import DE_EXTRACT_SQL, DE_SCORECARD_SQL, DE_SCORED_LINES_SQL, de_extract, de_scorecard
+from .sql_parts import ratio_sql
 
 SCORES = ("ot_score", "if_score", "iq_score", "composite_score")
 
@@ -155,6 +156,20 @@ def supplier_week_change(tables: Tables) -> DataFrame:
         (F.col("avg_composite_score") - F.lag("avg_composite_score").over(w)).alias("change"))
 
 
+def supplier_fill_trend(tables: Tables) -> DataFrame:
+    """Per supplier and active week: ordered and received units, the fill ratio (received over
+    ordered, ±inf when nothing was ordered) and its change against the previous active week."""
+    per_week = _supplier_weeks_indexed(
+        tables, _count().alias("line_count"), F.sum("total_ordered_units").alias("ordered_units"),
+        F.sum("total_received_units").alias("received_units"))
+    per_week = per_week.withColumn("fill_ratio", ratio("received_units", "ordered_units"))
+    w = Window.partitionBy("supplier").orderBy("week_index")
+    return per_week.select(
+        "supplier", "business_week", "line_count", "ordered_units", "received_units", "fill_ratio",
+        F.lag("business_week").over(w).alias("prev_business_week"),
+        (F.col("fill_ratio") - F.lag("fill_ratio").over(w)).alias("fill_change"))
+
+
 def supplier_late_streaks(tables: Tables) -> DataFrame:
     """Each supplier's longest run of consecutive calendar weeks that were late on average."""
     per_week = _supplier_weeks_indexed(tables, F.avg("time_dev_hours").alias("mean_dev"))
@@ -338,6 +353,7 @@ worst_suppliers_per_week_job = job_over_tables(worst_suppliers_per_week)
 supplier_week_rank_job = job_over_tables(supplier_week_rank)
 supplier_rolling_scorecard_job = job_over_tables(supplier_rolling_scorecard)
 supplier_week_change_job = job_over_tables(supplier_week_change)
+supplier_fill_trend_job = job_over_tables(supplier_fill_trend)
 supplier_late_streaks_job = job_over_tables(supplier_late_streaks)
 dc_category_pivot_job = job_over_tables(dc_category_pivot)
 de_week_totals_job = job_over_tables(de_week_totals)
@@ -407,6 +423,15 @@ SELECT supplier, business_week, avg_composite_score,
        lag(business_week) OVER (PARTITION BY supplier ORDER BY wi) AS prev_business_week,
        avg_composite_score - lag(avg_composite_score) OVER (PARTITION BY supplier ORDER BY wi) AS change
 FROM sw"""
+SUPPLIER_FILL_TREND_SQL = f"""{_SC}, {_WEEKS},
+sw AS (SELECT supplier, business_week, wi, count(*) AS line_count, sum(total_ordered_units) AS ordered_units,
+              sum(total_received_units) AS received_units
+       FROM sc JOIN wk USING (business_week) WHERE supplier IS NOT NULL GROUP BY ALL),
+f AS (SELECT *, {ratio_sql('received_units', 'ordered_units')} AS fill_ratio FROM sw)
+SELECT supplier, business_week, line_count, ordered_units, received_units, fill_ratio,
+       lag(business_week) OVER (PARTITION BY supplier ORDER BY wi) AS prev_business_week,
+       fill_ratio - lag(fill_ratio) OVER (PARTITION BY supplier ORDER BY wi) AS fill_change
+FROM f"""
 SUPPLIER_LATE_STREAKS_SQL = f"""{_SC}, {_WEEKS},
 sw AS (SELECT supplier, wi, avg(time_dev_hours) AS m
        FROM sc JOIN wk USING (business_week) WHERE supplier IS NOT NULL GROUP BY ALL),

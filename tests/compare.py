@@ -62,13 +62,14 @@ def _key(row):
 
 
 def _close(got: list[tuple], expected: list[tuple]) -> bool:
-    """Rows agree after sorting, floats within a relative 1e-9 (sums in another order)."""
+    """Rows agree after sorting, floats within a relative 1e-9 or an absolute 1e-8 (sums in
+    another order, then rounded to nine decimals by `_norm`, can differ by one in the last place)."""
     if len(got) != len(expected):
         return False
     for a, b in zip(sorted(got, key=_key), sorted(expected, key=_key)):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-8):
                     return False
             elif x != y:
                 return False
