@@ -157,3 +157,9 @@ def deviation_status(time_dev_hours: ColumnOrName) -> Column:
     """'early', 'on_time' or 'late' by the sign of a time deviation; NULL stays NULL."""
     t = _c(time_dev_hours)
     return F.when(t < 0, "early").when(t == 0, "on_time").when(t > 0, "late")
+
+
+def local_time(value) -> Column:
+    """A naive date-time as a TIMESTAMP_NTZ literal, independent of any session or process time
+    zone (the tables hold naive local times)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

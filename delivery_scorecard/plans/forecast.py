@@ -20,7 +20,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import exact_hours_between, repair_supplier_name, time_deviation
+from ..functions import exact_hours_between, local_time, repair_supplier_name, time_deviation
 from ..sources.tables import Tables
 
 # Days after which a delivery counts half as much as one arriving today.
@@ -51,7 +51,7 @@ def delivery_outcomes(tables: Tables) -> DataFrame:
 
 
 def _decay(arrival: Column, as_of: datetime, half_life_days: float) -> Column:
-    age = F.greatest(F.datediff(F.lit(as_of), arrival), F.lit(0))
+    age = F.greatest(F.datediff(local_time(as_of), arrival), F.lit(0))
     return F.pow(F.lit(0.5), age / F.lit(half_life_days))
 
 
@@ -59,7 +59,7 @@ def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = H
                  prior_strength: float = PRIOR_STRENGTH) -> tuple[DataFrame, float]:
     """Per-supplier forecast from outcomes up to `as_of`, and the market-wide weighted rate."""
     w = _decay(F.col("arrival"), as_of, half_life_days)
-    weighted = outcomes.where(F.col("arrival") <= F.lit(as_of)).withColumn("w", w)
+    weighted = outcomes.where(F.col("arrival") <= local_time(as_of)).withColumn("w", w)
     total = weighted.agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("late")).alias("wl")).first()
     market = float(total["wl"] / total["w"]) if total["w"] else 0.0
     k = F.lit(prior_strength)
@@ -75,7 +75,7 @@ def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = H
         "weighted_deliveries",
         ((F.col("weighted_late") + k * F.lit(market)) / (F.col("weighted_deliveries") + k)).alias("late_probability"),
         "last_arrival",
-        F.lit(as_of).cast("timestamp_ntz").alias("as_of"))
+        local_time(as_of).alias("as_of"))
     return forecast, market
 
 
@@ -100,7 +100,7 @@ def forecast_holdout(tables: Tables, cutoff: datetime, half_life_days: float = H
     """
     outcomes = delivery_outcomes(tables)
     forecast, market = fit_lateness(outcomes, cutoff, half_life_days, prior_strength)
-    test = outcomes.where(F.col("arrival") > F.lit(cutoff))
+    test = outcomes.where(F.col("arrival") > local_time(cutoff))
     scored = (test.join(forecast.select("supplier", "late_probability"), "supplier", "left")
               .withColumn("p", F.coalesce("late_probability", F.lit(market)))
               .withColumn("b", F.lit(market)))
