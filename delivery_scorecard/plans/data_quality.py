@@ -19,6 +19,7 @@ from ..functions import (
     extract_order_id,
     repair_supplier_name,
     time_deviation,
+    within_window,
 )
 from ..operators.cleaning import is_palletising_error
 from ..operators.facts import agg_damaged_stock, agg_out_of_spec, last_arrival_per_line
@@ -190,6 +191,29 @@ def arrival_hour_profile(tables: Tables) -> DataFrame:
         F.count_if(status == "late").alias("late_count"))
 
 
+def dc_slot_utilisation(tables: Tables) -> DataFrame:
+    """Per centre and hour of day: delivery slots booked to start in that hour, deliveries that
+    arrived in it, and how many of those arrived inside their own slot, for sizing docks.
+
+    Slot starts and arrivals are unioned as events and counted in one aggregation, so there is
+    a single shuffle on (centre, hour) and no join.
+    """
+    d = tables.delivery.where(F.col("po_id").isNotNull())
+    dc = distribution_centre("po_id").alias("dc")
+    one, zero = F.lit(1), F.lit(0)
+    slots = d.where(F.col("delivery_start_time").isNotNull()).select(
+        dc, F.hour("delivery_start_time").alias("hour"), one.alias("slot"), zero.alias("arrival"),
+        zero.alias("in_slot"))
+    inside = within_window("delivery_date", "delivery_start_time", "delivery_end_time")
+    arrivals = d.where(F.col("delivery_date").isNotNull()).select(
+        dc, F.hour("delivery_date").alias("hour"), zero.alias("slot"), one.alias("arrival"),
+        F.coalesce(inside.cast("int"), zero).alias("in_slot"))
+    return (slots.unionByName(arrivals).groupBy("dc", "hour")
+            .agg(F.sum("slot").cast("long").alias("booked_slots"),
+                 F.sum("arrival").cast("long").alias("arrivals"),
+                 F.sum("in_slot").cast("long").alias("arrived_in_slot")))
+
+
 def canonical_supplier_name(raw: Column) -> Column:
     """Repaired, trimmed (Unicode white space) and lower-cased supplier name."""
     return F.lower(F.regexp_replace(repair_supplier_name(raw), r"(?U)^\s+|\s+$", ""))
@@ -264,6 +288,7 @@ negative_damage_lines_job = job_over_tables(negative_damage_lines)
 late_recorded_delivery_lines_job = job_over_tables(late_recorded_delivery_lines)
 supplier_sku_count_approx_job = job_over_tables(supplier_sku_count_approx)
 arrival_hour_profile_job = job_over_tables(arrival_hour_profile)
+dc_slot_utilisation_job = job_over_tables(dc_slot_utilisation)
 supplier_name_variants_job = job_over_tables(supplier_name_variants)
 sku_description_variants_job = job_over_tables(sku_description_variants)
 stock_reason_summary_job = job_over_tables(stock_reason_summary)
@@ -360,6 +385,18 @@ SELECT substring(po_id, 5, 2) AS dc, CAST(hour(arrival) AS INT) AS arrival_hour,
        count(*) FILTER (WHERE status = 'on_time') AS on_time_count,
        count(*) FILTER (WHERE status = 'late') AS late_count
 FROM t WHERE arrival IS NOT NULL AND po_id IS NOT NULL GROUP BY 1, 2"""
+DC_SLOT_UTILISATION_SQL = """
+WITH d AS (SELECT * FROM delivery WHERE po_id IS NOT NULL),
+e AS (
+  SELECT substring(po_id, 5, 2) AS dc, hour(delivery_start_time) AS hour, 1 AS slot, 0 AS arrival, 0 AS in_slot
+  FROM d WHERE delivery_start_time IS NOT NULL
+  UNION ALL
+  SELECT substring(po_id, 5, 2), hour(delivery_date), 0, 1,
+         coalesce(CAST(delivery_date BETWEEN delivery_start_time AND delivery_end_time AS INT), 0)
+  FROM d WHERE delivery_date IS NOT NULL)
+SELECT dc, CAST(hour AS INT) AS hour, CAST(sum(slot) AS BIGINT) AS booked_slots,
+       CAST(sum(arrival) AS BIGINT) AS arrivals, CAST(sum(in_slot) AS BIGINT) AS arrived_in_slot
+FROM e GROUP BY 1, 2"""
 SKU_DESCRIPTION_VARIANTS_SQL = """
 WITH d AS (SELECT prod_code, prod_description, count(*) AS n FROM delivery_line GROUP BY ALL)
 SELECT prod_code, count(*) AS description_count, CAST(sum(n) AS BIGINT) AS row_count,
