@@ -8,6 +8,10 @@ The model is an empirical-Bayes rate with time decay, computed entirely by aggre
   at the market-wide weighted late rate, over its weighted delivery count plus the same
   pseudo-deliveries. Suppliers with little history shrink towards the market rate, suppliers
   with much history follow their own record.
+* unless given, the prior strength is estimated from the data by the method of moments: the
+  spread of the suppliers' own late rates beyond what binomial noise explains is the spread of
+  their true rates, and a beta prior with that spread has strength p(1 - p) / spread - 1. With
+  no spread beyond noise the forecast is the market rate.
 
 `forecast_holdout` measures the forecast on deliveries after a cutoff that it has not seen,
 against the market-wide rate as a baseline (Brier score and log loss).
@@ -21,13 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import exact_hours_between, local_time, repair_supplier_name, time_deviation
+from ..sources.sinks import checkpoint_root
 from ..sources.tables import Tables
 
 # Days after which a delivery counts half as much as one arriving today.
 HALF_LIFE_DAYS = 56.0
 
-# Weight of the market-wide rate, in deliveries, when a supplier's own rate is estimated.
-PRIOR_STRENGTH = 20.0
+# Bounds of the estimated weight of the market-wide rate, in deliveries: at least one, and at
+# most so many that the market rate wins outright.
+MIN_PRIOR_STRENGTH = 1.0
+MAX_PRIOR_STRENGTH = 1e6
 
 FORECAST_COLUMNS = ("supplier", "deliveries", "late_deliveries", "late_rate", "weighted_deliveries",
                     "late_probability", "last_arrival", "as_of")
@@ -55,20 +62,47 @@ def _decay(arrival: Column, as_of: datetime, half_life_days: float) -> Column:
     return F.pow(F.lit(0.5), age / F.lit(half_life_days))
 
 
+def estimate_prior_strength(per_supplier: DataFrame, market: float) -> float:
+    """Method-of-moments strength of the beta prior over the suppliers' late rates.
+
+    Over suppliers with deliveries, the variance of their raw late rates minus the mean binomial
+    variance p(1 - p) / n is the variance of the true rates; the strength is p(1 - p) over that
+    variance, minus one, bounded to [MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH]. One aggregation
+    over one row per supplier.
+    """
+    pq = market * (1.0 - market)
+    rate = F.col("late_deliveries") / F.col("deliveries")
+    row = per_supplier.where(F.col("deliveries") > 0).agg(
+        F.var_pop(rate).alias("spread"), F.avg(F.lit(pq) / F.col("deliveries")).alias("noise")).first()
+    if row["spread"] is None or pq <= 0.0:
+        return MAX_PRIOR_STRENGTH
+    between = row["spread"] - row["noise"]
+    if between <= 0.0:
+        return MAX_PRIOR_STRENGTH
+    return min(max(pq / between - 1.0, MIN_PRIOR_STRENGTH), MAX_PRIOR_STRENGTH)
+
+
 def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = HALF_LIFE_DAYS,
-                 prior_strength: float = PRIOR_STRENGTH) -> tuple[DataFrame, float]:
-    """Per-supplier forecast from outcomes up to `as_of`, and the market-wide weighted rate."""
+                 prior_strength: float | None = None) -> tuple[DataFrame, float]:
+    """Per-supplier forecast from outcomes up to `as_of`, and the market-wide weighted rate.
+
+    Without `prior_strength` it is estimated from the same outcomes.
+    """
     w = _decay(F.col("arrival"), as_of, half_life_days)
     weighted = outcomes.where(F.col("arrival") <= local_time(as_of)).withColumn("w", w)
     total = weighted.agg(F.sum("w").alias("w"), F.sum(F.col("w") * F.col("late")).alias("wl")).first()
     market = float(total["wl"] / total["w"]) if total["w"] else 0.0
-    k = F.lit(prior_strength)
     per_supplier = (weighted.groupBy("supplier")
                     .agg(F.count(F.lit(1)).alias("deliveries"),
                          F.sum("late").alias("late_deliveries"),
                          F.sum("w").alias("weighted_deliveries"),
                          F.sum(F.col("w") * F.col("late")).alias("weighted_late"),
                          F.max("arrival").alias("last_arrival")))
+    if prior_strength is None:
+        checkpoint_root(outcomes.sparkSession)
+        per_supplier = per_supplier.checkpoint()
+        prior_strength = estimate_prior_strength(per_supplier, market)
+    k = F.lit(prior_strength)
     forecast = per_supplier.select(
         "supplier", "deliveries", "late_deliveries",
         (F.col("late_deliveries") / F.col("deliveries")).alias("late_rate"),
@@ -81,7 +115,7 @@ def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = H
 
 def supplier_lateness_forecast(tables: Tables, as_of: datetime | None = None,
                                half_life_days: float = HALF_LIFE_DAYS,
-                               prior_strength: float = PRIOR_STRENGTH) -> DataFrame:
+                               prior_strength: float | None = None) -> DataFrame:
     """Late probability of each supplier's next delivery, learnt from all deliveries up to
     `as_of` (default: the latest arrival on record)."""
     outcomes = delivery_outcomes(tables)
@@ -92,7 +126,7 @@ def supplier_lateness_forecast(tables: Tables, as_of: datetime | None = None,
 
 
 def forecast_holdout(tables: Tables, cutoff: datetime, half_life_days: float = HALF_LIFE_DAYS,
-                     prior_strength: float = PRIOR_STRENGTH) -> DataFrame:
+                     prior_strength: float | None = None) -> DataFrame:
     """Fit on deliveries up to `cutoff`, score the deliveries after it.
 
     One row: held-out deliveries, their late share, and Brier score and log loss of the

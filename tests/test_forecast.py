@@ -23,14 +23,31 @@ def test_forecast_matches_direct_computation(spark, data_root):
     market = sum(x * y for _, x, y in w) / sum(x for _, x, y in w)
     per = {}
     for s, x, y in w:
-        a = per.setdefault(s, [0.0, 0.0])
+        a = per.setdefault(s, [0.0, 0.0, 0, 0])
         a[0] += x
         a[1] += x * y
-    expected = {s: (wl + fc.PRIOR_STRENGTH * market) / (wn + fc.PRIOR_STRENGTH) for s, (wn, wl) in per.items()}
-    got = {r["supplier"]: r["late_probability"] for r in fc.supplier_lateness_forecast(tables).collect()}
+        a[2] += 1
+        a[3] += y
+    strength = 20.0
+    expected = {s: (wl + strength * market) / (wn + strength) for s, (wn, wl, _, _) in per.items()}
+    got = {r["supplier"]: r["late_probability"]
+           for r in fc.supplier_lateness_forecast(tables, prior_strength=strength).collect()}
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[s], expected[s], rel_tol=1e-9) for s in got)
 
+    # The estimated strength: variance of raw rates beyond binomial noise, by direct computation.
+    pq = market * (1 - market)
+    rates = [late / n for _, _, n, late in per.values()]
+    mean = sum(rates) / len(rates)
+    spread = sum((r - mean) ** 2 for r in rates) / len(rates)
+    noise = sum(pq / n for _, _, n, _ in per.values()) / len(per)
+    between = spread - noise
+    k = fc.MAX_PRIOR_STRENGTH if between <= 0 else min(max(pq / between - 1, fc.MIN_PRIOR_STRENGTH),
+                                                         fc.MAX_PRIOR_STRENGTH)
+    estimated = {s: (wl + k * market) / (wn + k) for s, (wn, wl, _, _) in per.items()}
+    got = {r["supplier"]: r["late_probability"] for r in fc.supplier_lateness_forecast(tables).collect()}
+    assert all(math.isclose(got[s], estimated[s], rel_tol=1e-6) for s in got)
+
 
 def test_forecast_holds_up_on_later_deliveries(spark, data_root):
     tables = Tables(spark, str(data_root / "sf0.01"))
