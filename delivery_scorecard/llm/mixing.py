@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .keys import sized
+
 #: Weights of the sources in code-point order, repeating; the mix's size relative to the corpus;
 #: and the most often that a source, and so a document, may be repeated.
 WEIGHTS, MIX_SIZE, MOST_REPEATS = (3, 1, 2), 1.5, 2
@@ -124,3 +126,16 @@ def mixed(docs: DataFrame) -> DataFrame:
     return (rows.join(held, "row", "left").join(targets, F.col("source").eqNullSafe(F.col("of_source")))
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", nothing).alias("taken"),
                     F.coalesce("copies", nothing).alias("copies"), "text_hash"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of the mix with all columns, each as often as the mix takes it whole.
+
+    Equal rows share their copies evenly. Texts without words are in no block and not in the mix.
+    """
+    copies = (mixed(docs).groupBy("doc_id", "text_hash").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
+              .where("copies > 0").toDF("mixed_id", "mixed_hash", "copies"))
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("row_id"),
+                       F.xxhash64("text").alias("row_hash"))
+    same = F.col("row_id").eqNullSafe(F.col("mixed_id")) & (F.col("row_hash") == F.col("mixed_hash"))
+    return rows.join(sized(copies), same).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

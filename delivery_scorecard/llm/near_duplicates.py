@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .components import components
+from .keys import sized
 from .words import Texts, _range_hashes, chunks, mixed, ngram_hashes
 
 SHINGLE_WORDS = 5
@@ -31,8 +32,6 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Most frequent shingles that are ordered by frequency; the others come before them.
 FREQUENT_SHINGLES, MIN_FREQUENCY = 1 << 20, 10
-#: Keys of at most so many rows (16 MB) are sent to the rows; more are joined by shuffling both.
-BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -113,11 +112,6 @@ def replicated(docs: DataFrame) -> DataFrame:
             .mapInArrow(assign, "doc_id long, text_hash long, n_shingles long, node long, pivots array<long>"))
 
 
-def _sized(keys: DataFrame) -> DataFrame:
-    """The checkpointed keys, to be sent whole to the other side of a join if they are few."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-
-
 def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
     """Whether two sets can be similar if the shingle at these places is the first they share."""
     return (100 + SIMILAR_PERCENT) * F.least(size_a - place_a, size_b - place_b) >= SIMILAR_PERCENT * (size_a + size_b)
@@ -144,8 +138,8 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _sets(docs: DataFrame, placed: DataFrame, members: DataFrame) -> DataFrame:
     """The whole set of shingles of every node that shares a region with another."""
-    wanted = (placed.join(_sized(members.select("node").distinct().checkpoint()), "node")
-              .groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash").distinct().checkpoint())
+    wanted = (placed.join(sized(members.select("node").distinct()), "node")
+              .groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash").distinct())
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,7 +148,7 @@ def _sets(docs: DataFrame, placed: DataFrame, members: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(text, hashes, texts.count)), _lists(text, hashes, texts.count)],
                                                  names=["node", "shingles"])
 
-    return (docs.select("text", F.xxhash64("text").alias("text_hash")).join(_sized(wanted), "text_hash", "left_semi")
+    return (docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized(wanted), "text_hash", "left_semi")
             .select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
 
 
@@ -162,8 +156,8 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     spread = placed.select("node", F.col("n_shingles").alias("size"), F.posexplode("pivots").alias("place", "pivot"))
     regions = (spread.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-               .where("centre < last").select("pivot", "centre").checkpoint())
-    members = spread.join(_sized(regions), "pivot").distinct().checkpoint()
+               .where("centre < last").select("pivot", "centre"))
+    members = spread.join(sized(regions), "pivot").distinct().checkpoint()
     sets = _sets(docs, placed, members)
     centres = members.where("node = centre").select("pivot", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
     first = (members.where("node > centre").join(centres, "pivot")
@@ -195,6 +189,16 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         turn += 1
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Every row's doc_id, text hash, number of shingles and component of nodes; null without words."""
+    placed = replicated(docs).checkpoint()
+    held = placed.where("n_shingles > 0")
+    joined = (held.select("doc_id", "text_hash", "n_shingles", "node").join(components(_links(docs, held)), "node", "left")
+              .withColumn("component", F.coalesce("component", "node")).drop("node"))
+    return joined.unionByName(placed.where("n_shingles = 0").select(
+        "doc_id", "text_hash", "n_shingles", F.lit(None).cast("long").alias("component")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every document's number of shingles and its group: the smallest doc_id that links reach.
 
@@ -202,10 +206,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     one without words has none and stays alone. Repeated rows are copies of each other. Rows
     without a doc_id take part, and a group of only such rows has no id.
     """
-    placed = replicated(docs).checkpoint()
-    alone = placed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    held = placed.where("n_shingles > 0")
-    joined = (held.select("doc_id", "n_shingles", "node").join(components(_links(docs, held)), "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return joined.join(smallest, "component").select("doc_id", "n_shingles", "component_id").unionByName(alone)
+    grouped = _grouped(docs).checkpoint()
+    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    held = grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id")
+    return held.union(grouped.where("component IS NULL").select("doc_id", "n_shingles", "doc_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with all columns, one of each group: that of the smallest doc_id.
+
+    Of equal rows one stays. Texts without words stay, as they are near nothing.
+    """
+    chosen = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("chosen")
+    grouped = _grouped(docs).checkpoint()
+    first = grouped.where("component IS NOT NULL").groupBy("component").agg(chosen).select("chosen.doc_id", "chosen.text_hash")
+    again = (grouped.where("component IS NOT NULL").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows")))
+    same = again["doc_id"].eqNullSafe(first["doc_id"]) & (again["text_hash"] == first["text_hash"])
+    kept = (first.join(again, same).select(again["doc_id"].alias("kept_id"), again["text_hash"].alias("kept_hash"), "rows")
+            .union(grouped.where("component IS NULL").select("doc_id", "text_hash", F.lit(1).cast("long")).distinct()))
+    kept = sized(kept)
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("row_id"),
+                       F.xxhash64("text").alias("row_hash"))
+    held = rows.join(kept, F.col("row_id").eqNullSafe(F.col("kept_id")) & (F.col("row_hash") == F.col("kept_hash")))
+    once, repeated = held.where("rows = 1"), held.where("rows > 1").dropDuplicates(["row_id", "row_hash"])
+    return once.union(repeated).select("row.*")

@@ -117,3 +117,16 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     unknown documents and null labels are ignored; repeated rows are scored one by one.
     """
     return score_severity(docs, fit_severity(*labelled_sample(docs, labels, "toxic", sample_rows)))
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
+    """The documents that the model does not call toxic, with all columns."""
+    shared, text_column = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [shared.value.expected(sums_per_text(texts, shared.value.weights)) < MIN_SEVERITY
+                    for _, _, texts in chunks(batch.column(text_column), lower=True)]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return docs.mapInArrow(keep, docs.schema)
