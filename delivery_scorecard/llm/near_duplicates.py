@@ -219,10 +219,11 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     chosen = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("chosen")
     grouped = _grouped(docs).checkpoint()
-    first = grouped.where("component IS NOT NULL").groupBy("component").agg(chosen).select("chosen.doc_id", "chosen.text_hash")
-    again = (grouped.where("component IS NOT NULL").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows")))
-    same = again["doc_id"].eqNullSafe(first["doc_id"]) & (again["text_hash"] == first["text_hash"])
-    kept = (first.join(again, same).select(again["doc_id"].alias("kept_id"), again["text_hash"].alias("kept_hash"), "rows")
+    first = grouped.where("component IS NOT NULL").groupBy("component").agg(chosen).select(
+        F.col("chosen.doc_id").alias("kept_id"), F.col("chosen.text_hash").alias("kept_hash"))
+    again = grouped.where("component IS NOT NULL").groupBy("doc_id", "text_hash").agg(F.count("*").alias("rows"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash"))
+    kept = (first.join(again, same).select("kept_id", "kept_hash", "rows")
             .union(grouped.where("component IS NULL").select("doc_id", "text_hash", F.lit(1).cast("long")).distinct()))
     kept = sized(kept)
     rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row"), F.col("doc_id").cast("long").alias("row_id"),
