@@ -117,8 +117,26 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return (100 + SIMILAR_PERCENT) * F.least(size_a - place_a, size_b - place_b) >= SIMILAR_PERCENT * (size_a + size_b)
 
 
-def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The whole set of shingles of each of the nodes, from one text of each."""
+    wanted = (placed.select("node", "text_hash").join(sized(nodes), "node")
+              .groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash").distinct())
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in chunks(batch.column(0), lower=True):
+                text, hashes = shingle_sets(texts)
+                yield pa.RecordBatch.from_arrays([pa.array(_nodes(text, hashes, texts.count)), _lists(text, hashes, texts.count)],
+                                                 names=["node", "shingles"])
+
+    return (docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized(wanted), "text_hash", "left_semi")
+            .select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
+
+
+def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes with their exact distance and whether they link."""
+    pairs = pairs.checkpoint()
+    sets = _sets(docs, placed, pairs.select("a").union(pairs.select("b")).toDF("node").distinct())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,34 +154,17 @@ def _measured(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(measure, "a long, b long, distance double, linked boolean").checkpoint())
 
 
-def _sets(docs: DataFrame, placed: DataFrame, members: DataFrame) -> DataFrame:
-    """The whole set of shingles of every node that shares a region with another."""
-    wanted = (placed.join(sized(members.select("node").distinct()), "node")
-              .groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash").distinct())
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in chunks(batch.column(0), lower=True):
-                text, hashes = shingle_sets(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(_nodes(text, hashes, texts.count)), _lists(text, hashes, texts.count)],
-                                                 names=["node", "shingles"])
-
-    return (docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized(wanted), "text_hash", "left_semi")
-            .select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
-
-
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     spread = placed.select("node", F.col("n_shingles").alias("size"), F.posexplode("pivots").alias("place", "pivot"))
     regions = (spread.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
                .where("centre < last").select("pivot", "centre"))
     members = spread.join(sized(regions), "pivot").distinct().checkpoint()
-    sets = _sets(docs, placed, members)
     centres = members.where("node = centre").select("pivot", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
     first = (members.where("node > centre").join(centres, "pivot")
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
              .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
-    measured = _measured(first, sets)
+    measured = _measured(docs, placed, first)
     links = measured.where("linked").select("a", "b")
     members = (members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("node"), "distance"), ["centre", "node"], "left")
                .withColumn("turn", F.when(F.col("node") == F.col("centre"), 0)).checkpoint())
@@ -175,7 +176,7 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         label = label.join(home, "centre", "left").withColumn("home", F.coalesce("home", "centre"))
         # Members apart from the first centre's group become centres, ever more of them per turn.
         waiting = F.row_number().over(Window.partitionBy("pivot").orderBy("node"))
-        chosen = (label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 4**turn)
+        chosen = (label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 8**turn)
                   .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))).checkpoint())
         if chosen.isEmpty():
             return links
@@ -183,7 +184,7 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         pairs = (label.join(chosen, "pivot").where((F.col("component") != F.col("its_component")) & near)
                  .where(_may_link(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
                  .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")).distinct())
-        links = links.union(_measured(pairs, sets).where("linked").select("a", "b"))
+        links = links.union(_measured(docs, placed, pairs).where("linked").select("a", "b"))
         done = chosen.select("pivot", F.col("its_node").alias("node"), F.lit(turn).alias("now"))
         members = (members.join(done, ["pivot", "node"], "left").withColumn("turn", F.coalesce("turn", "now")).drop("now").checkpoint())
         turn += 1
