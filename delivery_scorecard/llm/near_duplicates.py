@@ -157,9 +157,10 @@ def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     spread = placed.select("node", F.col("n_shingles").alias("size"), F.posexplode("pivots").alias("place", "pivot"))
-    regions = (spread.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-               .where("centre < last").select("pivot", "centre"))
-    members = spread.join(sized(regions), "pivot").distinct().checkpoint()
+    shared = sized(spread.groupBy("pivot").count().where("count > 1").select("pivot"))
+    members = spread.join(shared, "pivot").distinct().checkpoint()
+    regions = members.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    members = members.join(regions.drop("last"), "pivot").checkpoint()
     centres = members.where("node = centre").select("pivot", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
     first = (members.where("node > centre").join(centres, "pivot")
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
