@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Keys of at most so many rows (64 MB) are sent to the other side; more are joined by shuffling both.
-BROADCAST_ROWS = 4_000_000
+#: Keys of at most so many rows (some 200 MB) are sent to the other side; more are joined by shuffling both.
+BROADCAST_ROWS = 2_000_000
 
 
 def sized(keys: DataFrame) -> DataFrame:

@@ -117,10 +117,16 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return (100 + SIMILAR_PERCENT) * F.least(size_a - place_a, size_b - place_b) >= SIMILAR_PERCENT * (size_a + size_b)
 
 
-def _sets(docs: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole set of shingles of each of the nodes, from one text of each."""
-    wanted = (placed.select("node", "text_hash").join(sized(nodes), "node")
-              .groupBy("node").agg(F.min("text_hash").alias("text_hash")).select("text_hash").distinct())
+def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes with their exact distance and whether they link.
+
+    The shingles of one text per node are gathered again and sent to the node's pairs.
+    """
+    pairs = pairs.checkpoint()
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    row = F.min(F.struct("doc_id", "text_hash"))
+    wanted = (placed.select("node", "doc_id", "text_hash").join(sized(sides.select("node").distinct()), "node")
+              .groupBy("node").agg(row.alias("row")).select(F.col("row.doc_id").alias("its_id"), F.col("row.text_hash").alias("its_hash")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,15 +135,6 @@ def _sets(docs: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(text, hashes, texts.count)), _lists(text, hashes, texts.count)],
                                                  names=["node", "shingles"])
 
-    return (docs.select("text", F.xxhash64("text").alias("text_hash")).join(sized(wanted), "text_hash", "left_semi")
-            .select("text").mapInArrow(collect, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
-
-
-def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes with their exact distance and whether they link."""
-    pairs = pairs.checkpoint()
-    sets = _sets(docs, placed, pairs.select("a").union(pairs.select("b")).toDF("node").distinct())
-
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sides = [(c.values.to_numpy(), c.offsets.to_numpy()) for c in (batch.column(2), batch.column(3))]
@@ -150,17 +147,21 @@ def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame
                 [batch.column(0), batch.column(1), pa.array(1 - shared / joint), pa.array(100 * shared >= SIMILAR_PERCENT * joint)],
                 names=["a", "b", "distance", "linked"])
 
-    return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
+    same = F.col("doc_id").eqNullSafe(F.col("its_id")) & (F.col("text_hash") == F.col("its_hash"))
+    sets = (docs.select("text", F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash")).join(sized(wanted), same, "left_semi")
+            .select("text").mapInArrow(collect, "node long, shingles array<long>"))
+    return (sets.join(sized(sides), "node")
+            .groupBy("a", "b").agg(F.first(F.when(F.col("node") == F.col("a"), F.col("shingles")), ignorenulls=True).alias("set_a"),
+                                   F.first(F.when(F.col("node") == F.col("b"), F.col("shingles")), ignorenulls=True).alias("set_b"))
             .mapInArrow(measure, "a long, b long, distance double, linked boolean").checkpoint())
 
 
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     spread = placed.select("node", F.col("n_shingles").alias("size"), F.posexplode("pivots").alias("place", "pivot"))
-    shared = sized(spread.groupBy("pivot").count().where("count > 1").select("pivot"))
-    members = spread.join(shared, "pivot").distinct().checkpoint()
-    regions = members.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
-    members = members.join(regions.drop("last"), "pivot").checkpoint()
+    regions = sized(spread.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
+                    .where("centre < last").select("pivot", "centre"))
+    members = spread.join(regions, "pivot").distinct().checkpoint()
     centres = members.where("node = centre").select("pivot", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
     first = (members.where("node > centre").join(centres, "pivot")
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
