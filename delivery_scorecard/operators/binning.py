@@ -5,7 +5,7 @@ greatest edge not above it, and the last bin is open to +inf. Values that fall i
 (missing, below the first edge, NaN or +inf) and bins with a negative label get bin 0.
 
 Rule tables are small hand-kept sheets. They are validated with Spark, then their few edges
-(at most `MAX_RULE_ROWS`) are read once and compiled into a single CASE expression, which keeps
+are read once and compiled into a single CASE expression, which keeps
 the binning inside generated code instead of a range join.
 """
 
@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..rules import MAX_RULE_ROWS
 from ..schemas import RULE_PROBLEMS, SCORED_CATEGORIES
 
 # Problems that make binning or lookup ambiguous; a scoring run stops on any of them.
@@ -70,42 +69,34 @@ def rule_problems(ot_scores: DataFrame, if_scores: DataFrame) -> DataFrame:
 def validated_bins(table: DataFrame, table_name: str, label_col: str, edge_col: str) -> list[tuple[float, int]]:
     """Check a rule table and return its (edge, label) pairs sorted by edge.
 
-    Raises RuleTableError on NULL or repeated labels or edges, or when the table has more rows
-    than a rule sheet may hold.
+    Raises RuleTableError on NULL or repeated labels or edges.
     """
-    rows = table.select(label_col, edge_col).limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise RuleTableError(f"{table_name}: more than {MAX_RULE_ROWS} rows")
-    problems = []
-    labels = [r[0] for r in rows]
-    edges = [r[1] for r in rows]
-    if any(lab is None for lab in labels):
-        problems.append("null_label")
-    if any(e is None or e != e for e in edges):
-        problems.append("null_edge")
-    present = [lab for lab in labels if lab is not None]
-    if len(set(present)) != len(present):
-        problems.append("repeated_label")
-    finite = [e for e in edges if e is not None and e == e]
-    if len(set(finite)) != len(finite):
-        problems.append("repeated_edge")
-    if problems:
-        raise RuleTableError(f"{table_name}: {', '.join(problems)}")
-    return sorted((float(e), int(lab)) for lab, e in zip(labels, edges))
+    found = (table_problems(table, table_name, label_col, edge_col, ())
+             .where(F.col("problem").isin(*BLOCKING_PROBLEMS)).select("problem").distinct().collect())
+    if found:
+        raise RuleTableError(f"{table_name}: {', '.join(sorted(r['problem'] for r in found))}")
+    return sorted((float(r[1]), int(r[0])) for r in table.select(label_col, edge_col).collect())
 
 
 def assign_bin(x: Column, bins: list[tuple[float, int]]) -> Column:
-    """Bin label of `x` by left-closed intervals; 0 when unbinnable or the label is negative."""
-    out = F.lit(0)
-    for edge, label in bins:  # ascending: the last matching WHEN must win, so nest outwards
-        out = F.when(x >= F.lit(edge), F.lit(max(label, 0))).otherwise(out)
-    return F.when(x.isNull() | F.isnan(x) | (x == F.lit(float("inf"))), F.lit(0)).otherwise(out)
+    """Bin label of `x` by left-closed intervals; 0 when unbinnable or the label is negative.
+
+    The edges are halved at each step, so a table of any length takes few comparisons per row.
+    """
+    def within(held: list[tuple[float, int]]) -> Column:
+        if len(held) == 1:
+            return F.lit(max(held[0][1], 0))
+        middle = len(held) // 2
+        return F.when(x >= F.lit(held[middle][0]), within(held[middle:])).otherwise(within(held[:middle]))
+
+    return (F.when(x.isNull() | F.isnan(x) | (x == F.lit(float("inf"))), F.lit(0))
+            .otherwise(within([(float("-inf"), 0), *bins])))
 
 
 def interval_rows(table: DataFrame, edge_col: str) -> DataFrame:
     """Add lower_edge and upper_edge (the next larger edge, +inf for the largest).
 
-    The window spans the whole rule table, which validation bounds to a few hundred rows.
+    The window spans the whole rule table, a hand-kept sheet.
     """
     w = Window.orderBy(F.col(edge_col))
     return (table.withColumn("lower_edge", F.col(edge_col))

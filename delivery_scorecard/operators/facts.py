@@ -7,7 +7,7 @@ their key; the aggregate's hash partitioning on (po_id, prod_code) is then reuse
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import extract_order_id
@@ -105,24 +105,11 @@ def receipt_groups(delivery_line: DataFrame) -> DataFrame:
 
     The extract pairs every surviving line row (not a palletising error) with every rejected row
     of the same delivery and SKU. Instead of forming those n × m pairs, both sides are
-    aggregated first: received and palletised are multiplied by max(m, 1) and the rejected sum
+    counted in one pass over the lines: received and palletised are multiplied by max(m, 1) and the rejected sum
     by n. This reproduces the multiplied figures exactly with no pair explosion, however many
     rows a hot SKU has.
     """
-    surviving = (delivery_line.where(~is_palletising_error())
-                 .groupBy("delivery_id", "prod_code", "prod_description")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.sum("received_qty").alias("received"),
-                      F.sum("palletised_usable_qty").alias("palletised")))
-    rejected = (delivery_line.where(has_reject_reason())
-                .groupBy("delivery_id", "prod_code")
-                .agg(F.count(F.lit(1)).alias("m"), F.sum("rejected_qty").alias("rejected")))
-    mult = F.coalesce(F.col("m"), F.lit(1))
-    return (surviving.join(rejected, ["delivery_id", "prod_code"], "left")
-            .select("delivery_id", "prod_code", "prod_description",
-                    (F.col("received") * mult).alias("received_qty"),
-                    (F.col("palletised") * mult).alias("palletised_usable_qty"),
-                    (F.col("rejected") * F.col("n")).alias("rejected_qty")))
+    return receipt_groups_from_counts(receipt_counts(delivery_line))
 
 
 def receipt_counts(delivery_line: DataFrame) -> DataFrame:
@@ -153,14 +140,12 @@ def receipt_groups_from_counts(counts: DataFrame) -> DataFrame:
     Rejected rows count per delivery and SKU whatever their description, so their parts are
     summed over descriptions before the multiplication.
     """
-    per_sku = (counts.groupBy("delivery_id", "prod_code")
-               .agg(F.sum("m_part").alias("m"), F.sum("rejected_part").alias("rejected"))
-               .where(F.col("m") > 0))
-    mult = F.coalesce(F.col("m"), F.lit(1))
-    return (counts.where(F.col("n") > 0).join(per_sku, ["delivery_id", "prod_code"], "left")
+    sku = Window.partitionBy("delivery_id", "prod_code")
+    mult = F.greatest(F.sum("m_part").over(sku), F.lit(1))
+    return (counts.withColumns({"mult": mult, "rejected": F.sum("rejected_part").over(sku)}).where(F.col("n") > 0)
             .select("delivery_id", "prod_code", "prod_description",
-                    (F.col("received") * mult).alias("received_qty"),
-                    (F.col("palletised") * mult).alias("palletised_usable_qty"),
+                    (F.col("received") * F.col("mult")).alias("received_qty"),
+                    (F.col("palletised") * F.col("mult")).alias("palletised_usable_qty"),
                     (F.col("rejected") * F.col("n")).alias("rejected_qty")))
 
 

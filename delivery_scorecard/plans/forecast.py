@@ -19,6 +19,7 @@ against the market-wide rate as a baseline (Brier score and log loss).
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,11 +32,6 @@ from ..sources.tables import Tables
 # Days after which a delivery counts half as much as one arriving today.
 HALF_LIFE_DAYS = 56.0
 
-# Bounds of the estimated weight of the market-wide rate, in deliveries: at least one, and at
-# most so many that the market rate wins outright.
-MIN_PRIOR_STRENGTH = 1.0
-MAX_PRIOR_STRENGTH = 1e6
-
 FORECAST_COLUMNS = ("supplier", "deliveries", "late_deliveries", "late_rate", "weighted_deliveries",
                     "late_probability", "last_arrival", "as_of")
 
@@ -67,19 +63,19 @@ def estimate_prior_strength(per_supplier: DataFrame, market: float) -> float:
 
     Over suppliers with deliveries, the variance of their raw late rates minus the mean binomial
     variance p(1 - p) / n is the variance of the true rates; the strength is p(1 - p) over that
-    variance, minus one, bounded to [MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH]. One aggregation
-    over one row per supplier.
+    variance, minus one. Where the suppliers do not differ it is infinite: the market rate holds
+    for all. One aggregation over one row per supplier.
     """
     pq = market * (1.0 - market)
     rate = F.col("late_deliveries") / F.col("deliveries")
     row = per_supplier.where(F.col("deliveries") > 0).agg(
         F.var_pop(rate).alias("spread"), F.avg(F.lit(pq) / F.col("deliveries")).alias("noise")).first()
     if row["spread"] is None or pq <= 0.0:
-        return MAX_PRIOR_STRENGTH
+        return math.inf
     between = row["spread"] - row["noise"]
     if between <= 0.0:
-        return MAX_PRIOR_STRENGTH
-    return min(max(pq / between - 1.0, MIN_PRIOR_STRENGTH), MAX_PRIOR_STRENGTH)
+        return math.inf
+    return max(pq / between - 1.0, 0.0)
 
 
 def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = HALF_LIFE_DAYS,
@@ -103,11 +99,12 @@ def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = H
         per_supplier = per_supplier.checkpoint()
         prior_strength = estimate_prior_strength(per_supplier, market)
     k = F.lit(prior_strength)
+    own = (F.col("weighted_late") + k * F.lit(market)) / (F.col("weighted_deliveries") + k)
     forecast = per_supplier.select(
         "supplier", "deliveries", "late_deliveries",
         (F.col("late_deliveries") / F.col("deliveries")).alias("late_rate"),
         "weighted_deliveries",
-        ((F.col("weighted_late") + k * F.lit(market)) / (F.col("weighted_deliveries") + k)).alias("late_probability"),
+        (F.lit(market) if math.isinf(prior_strength) else own).alias("late_probability"),
         "last_arrival",
         local_time(as_of).alias("as_of"))
     return forecast, market

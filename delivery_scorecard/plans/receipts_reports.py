@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import distribution_centre, ratio
-from ..operators.cleaning import has_reject_reason
+from ..operators.cleaning import filter_has_reject_reason, has_reject_reason
 from ..sources.tables import Tables, job_over_tables
-from .de import DE_EXTRACT_SQL, de_extract
+from .de import de_extract
 from .sql_parts import ratio_sql
-from .uk import UK_EXTRACT_SQL, UK_METRICS_SQL, UK_REJECTIONS_SQL, uk_extract, uk_metrics, uk_rejections
+from .uk import UK_METRICS_SQL, UK_REJECTIONS_SQL, uk_extract, uk_metrics, uk_rejections
 
 
 def _count() -> Column:
@@ -38,7 +38,7 @@ def uk_supplier_week_metrics(tables: Tables) -> DataFrame:
 
 def reject_reason_summary(tables: Tables) -> DataFrame:
     """Rejection bookings, rejected units and deliveries per reject reason as typed."""
-    return (tables.delivery_line.where(has_reject_reason())
+    return (filter_has_reject_reason(tables.delivery_line)
             .groupBy("reject_reason")
             .agg(_count().alias("row_count"), F.sum("rejected_qty").alias("rejected_units"),
                  F.countDistinct("delivery_id").alias("delivery_count")))
@@ -164,9 +164,9 @@ SELECT supplier, count(*) AS rejection_lines, CAST(sum(rejected_qty) AS BIGINT)
 FROM ({UK_REJECTIONS_SQL}) GROUP BY supplier"""
 RECEIVED_METHOD_COMPARISON_SQL = f"""
 WITH a AS (SELECT po_number, sku_code, CAST(sum(total_received_units) AS BIGINT) AS accepted_units
-           FROM ({DE_EXTRACT_SQL}) GROUP BY ALL),
+           FROM de_extract GROUP BY ALL),
 b AS (SELECT po_number, sku_code, CAST(sum(received_qty) AS BIGINT) AS line_received_units
-      FROM ({UK_EXTRACT_SQL}) GROUP BY ALL)
+      FROM uk_extract GROUP BY ALL)
 SELECT a.po_number, a.sku_code, accepted_units, line_received_units,
        line_received_units - accepted_units AS difference
 FROM a JOIN b ON a.po_number = b.po_number AND a.sku_code = b.sku_code"""

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import calendar_key, ratio
-from ..operators.broadcast import broadcast_if_bounded
-from ..rules import DE, MAX_CALENDAR_ROWS, MarketRules
+from ..rules import DE, MarketRules
 from ..schemas import SCORED_CATEGORIES
 from ..sources.tables import Tables, job_over_tables, scan_calendar
-from .de import DE_EXTRACT_SQL, DE_SCORECARD_SQL, DE_SCORED_LINES_SQL, de_extract, de_scorecard
+from .de import DE_SCORECARD_SQL, DE_SCORED_LINES_SQL, de_extract, de_scorecard
 from .sql_parts import ratio_sql
 
 SCORES = ("ot_score", "if_score", "iq_score", "composite_score")
@@ -44,12 +43,12 @@ def week_index(calendar: DataFrame) -> DataFrame:
     """Business weeks numbered 1, 2, ... in the order of their earliest calendar day.
 
     The calendar holds one row per day, so the week list is small; it is numbered by one
-    window over the whole list and broadcast to the reports that need week order.
+    window over the whole list.
     """
     weeks = calendar.groupBy("business_week").agg(F.min("date_key").alias("first_day"))
     numbered = weeks.select("business_week",
                             F.row_number().over(Window.orderBy("first_day")).alias("week_index"))
-    return broadcast_if_bounded(numbered, MAX_CALENDAR_ROWS)
+    return numbered
 
 
 def supplier_week_scorecard(tables: Tables) -> DataFrame:
@@ -158,7 +157,8 @@ def supplier_week_change(tables: Tables) -> DataFrame:
 
 def supplier_fill_trend(tables: Tables) -> DataFrame:
     """Per supplier and active week: ordered and received units, the fill ratio (received over
-    ordered, ±inf when nothing was ordered) and its change against the previous active week."""
+    ordered, ±inf when nothing was ordered) and its change against the previous active week, which
+    is NULL between two weeks without orders."""
     per_week = _supplier_weeks_indexed(
         tables, _count().alias("line_count"), F.sum("total_ordered_units").alias("ordered_units"),
         F.sum("total_received_units").alias("received_units"))
@@ -167,7 +167,7 @@ def supplier_fill_trend(tables: Tables) -> DataFrame:
     return per_week.select(
         "supplier", "business_week", "line_count", "ordered_units", "received_units", "fill_ratio",
         F.lag("business_week").over(w).alias("prev_business_week"),
-        (F.col("fill_ratio") - F.lag("fill_ratio").over(w)).alias("fill_change"))
+        F.nanvl(F.col("fill_ratio") - F.lag("fill_ratio").over(w), F.lit(None).cast("double")).alias("fill_change"))
 
 
 def supplier_late_streaks(tables: Tables) -> DataFrame:
@@ -310,10 +310,8 @@ def weekday_lateness(tables: Tables) -> DataFrame:
 
 def calendar_dropped_lines(tables: Tables, rules: MarketRules = DE) -> DataFrame:
     """Extracted lines the scorecard drops because their business week is not found, by cause."""
-    cal = broadcast_if_bounded(
-        scan_calendar(tables.business_calendar, rules.calendar_cutoff)
-        .select(F.col("date_key").alias("lookup_day"), F.lit(True).alias("found")),
-        MAX_CALENDAR_ROWS)
+    cal = (scan_calendar(tables.business_calendar, rules.calendar_cutoff)
+           .select(F.col("date_key").alias("lookup_day"), F.lit(True).alias("found")))
     fact = de_extract(tables, rules).select(
         "delivery_date_time_start",
         calendar_key("delivery_date_time_start", rules.week_shift_days).alias("lookup_day"))
@@ -430,7 +428,8 @@ sw AS (SELECT supplier, business_week, wi, count(*) AS line_count, sum(total_ord
 f AS (SELECT *, {ratio_sql('received_units', 'ordered_units')} AS fill_ratio FROM sw)
 SELECT supplier, business_week, line_count, ordered_units, received_units, fill_ratio,
        lag(business_week) OVER (PARTITION BY supplier ORDER BY wi) AS prev_business_week,
-       fill_ratio - lag(fill_ratio) OVER (PARTITION BY supplier ORDER BY wi) AS fill_change
+       CASE WHEN NOT isnan(fill_ratio - lag(fill_ratio) OVER (PARTITION BY supplier ORDER BY wi))
+            THEN fill_ratio - lag(fill_ratio) OVER (PARTITION BY supplier ORDER BY wi) END AS fill_change
 FROM f"""
 SUPPLIER_LATE_STREAKS_SQL = f"""{_SC}, {_WEEKS},
 sw AS (SELECT supplier, wi, avg(time_dev_hours) AS m
@@ -465,7 +464,7 @@ SELECT business_week, supplier, po_number, sku_code, total_ordered_units, total_
 FROM sc WHERE total_received_units > total_ordered_units"""
 UNDELIVERED_LINES_SQL = f"""
 SELECT po_number, supplier, sku_code, delivery_date_time_start, total_ordered_units, total_received_units
-FROM ({DE_EXTRACT_SQL}) WHERE actual_delivery_date_time IS NULL"""
+FROM de_extract WHERE actual_delivery_date_time IS NULL"""
 UNSCORED_LINES_SQL = f"""
 SELECT po_number, supplier, business_week, sku_code, category_abbr,
        CAST(ot_bin AS INT) AS ot_bin, CAST(if_bin AS INT) AS if_bin,
@@ -512,7 +511,7 @@ FROM sc GROUP BY ALL"""
 CALENDAR_DROPPED_LINES_SQL = f"""
 WITH f AS (SELECT delivery_date_time_start,
                   strftime(CAST(delivery_date_time_start AS DATE) + 1, '%Y-%m-%d') AS lookup_day
-           FROM ({DE_EXTRACT_SQL})),
+           FROM de_extract),
 c AS (SELECT date_key FROM business_calendar WHERE date_key >= '2018-01-01')
 SELECT CASE WHEN delivery_date_time_start IS NULL THEN 'no_window_start'
             WHEN lookup_day < '2018-01-01' THEN 'before_cutoff' ELSE 'outside_calendar' END AS cause,

@@ -13,10 +13,3 @@ def ratio_sql(n: str, d: str) -> str:
 def hours_sql(a: str, b: str) -> str:
     """b − a floored to whole minutes, in hours."""
     return f"floor((epoch_us({b}) - epoch_us({a})) / 60000000.0) / 60.0"
-
-
-def time_dev_sql(actual: str, start: str, end: str) -> str:
-    """0 inside the window, else hours before the start or after the end."""
-    return (f"CASE WHEN {actual} BETWEEN {start} AND {end} THEN 0.0 "
-            f"WHEN {actual} < {start} THEN {hours_sql(start, actual)} "
-            f"ELSE {hours_sql(end, actual)} END")

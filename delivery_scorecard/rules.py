@@ -50,10 +50,3 @@ DE = MarketRules(country="DE", excluded_sku_prefixes=("VPM", "VBM", "OTH", "SRY"
 
 # UK scores no lines; it reports raw ratios and drops packaging SKUs.
 UK = MarketRules(country="UK", excluded_sku_prefixes=("PCK",), week_shift_days=0)
-
-# Upper bound on rule-table rows; a rule table is a hand-kept sheet of a few bins, and the bins
-# are compiled into one expression, so anything larger is rejected as a broken table.
-MAX_RULE_ROWS = 256
-
-# Upper bound on calendar rows broadcast to every task (one row per day for about 270 years).
-MAX_CALENDAR_ROWS = 100_000

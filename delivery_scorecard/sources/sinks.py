@@ -22,8 +22,15 @@ REPORT_ROWS_PER_FILE = 1_000_000
 
 
 def lake_root(spark: SparkSession) -> str:
-    """Folder the jobs publish into: the lake option if set, else the warehouse folder."""
-    root = spark.conf.get(LAKE_ROOT_OPTION, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Folder the jobs publish into: the lake option if set, else the warehouse folder.
+
+    On a cluster a warehouse folder that lies on the driver's own disk is refused.
+    """
+    root = spark.conf.get(LAKE_ROOT_OPTION, None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError(f"set {LAKE_ROOT_OPTION} or spark.sql.warehouse.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -75,20 +82,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def _times_as_text(df: DataFrame) -> DataFrame:
+    """Timestamps as yyyy-MM-dd HH:mm:ss, with the fraction of a second where there is one."""
+    return df.withColumns({c: F.col(c).cast("string") for c, kind in df.dtypes if kind.startswith("timestamp")})
+
+
 def write_tsv(df: DataFrame, path: str) -> str:
     """Tab-separated export: header, UTF-8 with a byte-order mark, NULL as \\N, no index.
 
     Each part file starts with the header; the byte-order mark is the first character of the
     first column name. Quotes inside values are doubled, blanks are kept, and timestamps are
-    written to the second.
+    keep their microseconds.
     """
     first, *rest = df.columns
-    out = df.select(F.col(first).alias(BOM + first), *rest)
+    out = _times_as_text(df).select(F.col(first).alias(BOM + first), *rest)
     (out.write.mode("overwrite")
      .option("sep", "\t").option("header", True).option("nullValue", "\\N")
      .option("emptyValue", "").option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("encoding", "UTF-8")
+     .option("encoding", "UTF-8")
      .option("extension", "txt")
      .csv(path))
     return path
@@ -96,8 +108,8 @@ def write_tsv(df: DataFrame, path: str) -> str:
 
 def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE) -> str:
     """Comma-separated report with a header, split into spreadsheet-sized part files."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+    (_times_as_text(df).write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("maxRecordsPerFile", rows_per_file).csv(path))
     return path
 

@@ -79,11 +79,11 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, schema: Struct
     """Read a table or a query from a database over JDBC.
 
     With `partition_column` the read is split into `num_partitions` parallel range slices of a
-    numeric, date or timestamp column; a query (text starting with SELECT) is wrapped as a
+    numeric, date or timestamp column; a query (text starting with SELECT or WITH) is wrapped as a
     derived table so it can be sliced too.
     """
     text = table_or_query.strip()
-    source = f"({text}) AS src" if text.lower().startswith("select") else text
+    source = f"({text}) AS src" if text.lower().startswith(("select", "with")) else text
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", source)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
@@ -102,10 +102,11 @@ def read_score_table(spark: SparkSession, path: str, schema: StructType, fmt: st
 
     Cells are converted to the declared numeric types by column name; extra columns are ignored.
     """
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return conform(reader.load(path), schema)
+    if fmt != "csv":
+        return conform(spark.read.format(fmt).load(path), schema)
+    sheet = spark.read.option("header", True).csv(path)
+    # Sheets write whole numbers as 1 or as 1.0.
+    return sheet.select(*(F.col(f.name).cast("double").cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 def job_over_tables(fn: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
 
+from delivery_scorecard.plans.de import de_extract_job
+from delivery_scorecard.plans.uk import uk_extract_job
+
 TABLES = ("purchase_order", "po_line", "delivery", "delivery_line", "stock_adjustment",
           "qc_sample", "business_calendar", "ot_scores", "if_scores")
 
@@ -20,10 +24,23 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@lru_cache(maxsize=4)
+def _facts(spark, folder: Path) -> dict:
+    return {"de_extract": de_extract_job(spark, str(folder)).toArrow(), "uk_extract": uk_extract_job(spark, str(folder)).toArrow()}
+
+
+def duck_with_facts(spark, folder: Path) -> duckdb.DuckDBPyConnection:
+    """`duck` with the two markets' delivery facts as further views; these have tests of their own."""
+    con = duck(folder)
+    for name, rows in _facts(spark, folder).items():
+        con.register(name, rows)
+    return con
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         if math.isinf(v):
             return v
         return round(v, 9) + 0.0

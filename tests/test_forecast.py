@@ -42,8 +42,7 @@ def test_forecast_matches_direct_computation(spark, data_root):
     spread = sum((r - mean) ** 2 for r in rates) / len(rates)
     noise = sum(pq / n for _, _, n, _ in per.values()) / len(per)
     between = spread - noise
-    k = fc.MAX_PRIOR_STRENGTH if between <= 0 else min(max(pq / between - 1, fc.MIN_PRIOR_STRENGTH),
-                                                         fc.MAX_PRIOR_STRENGTH)
+    k = 1e12 if between <= 0 else max(pq / between - 1, 0)
     estimated = {s: (wl + k * market) / (wn + k) for s, (wn, wl, _, _) in per.items()}
     got = {r["supplier"]: r["late_probability"] for r in fc.supplier_lateness_forecast(tables).collect()}
     assert all(math.isclose(got[s], estimated[s], rel_tol=1e-6) for s in got)

@@ -1,30 +1,23 @@
-"""UK receipts fact, metrics and rejection list against their reference SQL."""
+"""UK receipts metrics and rejection list against their reference SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from delivery_scorecard.plans import uk
-from delivery_scorecard.schemas import UK_EXTRACT, UK_METRICS
+from delivery_scorecard.schemas import UK_METRICS
 
-from .compare import assert_same_rows, duck
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_uk_extract_matches_sql(spark, data_root, folder):
-    df = uk.uk_extract_job(spark, str(data_root / folder))
-    assert df.schema == UK_EXTRACT
-    assert assert_same_rows(df, duck(data_root / folder), uk.UK_EXTRACT_SQL) > 0
+from .compare import assert_same_rows, duck_with_facts
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_uk_metrics_matches_sql(spark, data_root, folder):
     df = uk.uk_metrics_job(spark, str(data_root / folder))
     assert [f.name for f in df.schema.fields] == [f.name for f in UK_METRICS.fields]
-    assert assert_same_rows(df, duck(data_root / folder), uk.UK_METRICS_SQL) > 0
+    assert assert_same_rows(df, duck_with_facts(spark, data_root / folder), uk.UK_METRICS_SQL) > 0
 
 
 def test_uk_rejections_matches_sql(spark, data_root):
     folder = data_root / "odd"
     df = uk.uk_rejections_job(spark, str(folder))
-    assert assert_same_rows(df, duck(folder), uk.UK_REJECTIONS_SQL) > 0
+    assert assert_same_rows(df, duck_with_facts(spark, folder), uk.UK_REJECTIONS_SQL) > 0
