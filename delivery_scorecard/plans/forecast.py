@@ -58,21 +58,22 @@ def _decay(arrival: Column, as_of: datetime, half_life_days: float) -> Column:
     return F.pow(F.lit(0.5), age / F.lit(half_life_days))
 
 
-def estimate_prior_strength(per_supplier: DataFrame, market: float) -> float:
+def estimate_prior_strength(per_supplier: DataFrame) -> float:
     """Method-of-moments strength of the beta prior over the suppliers' late rates.
 
     Over suppliers with deliveries, the variance of their raw late rates minus the mean binomial
     variance p(1 - p) / n is the variance of the true rates; the strength is p(1 - p) over that
     variance, minus one. Where the suppliers do not differ it is infinite: the market rate holds
-    for all. One aggregation over one row per supplier.
+    for all; p is the plain late share. One aggregation over one row per supplier.
     """
-    pq = market * (1.0 - market)
     rate = F.col("late_deliveries") / F.col("deliveries")
     row = per_supplier.where(F.col("deliveries") > 0).agg(
-        F.var_pop(rate).alias("spread"), F.avg(F.lit(pq) / F.col("deliveries")).alias("noise")).first()
-    if row["spread"] is None or pq <= 0.0:
+        F.var_pop(rate).alias("spread"), F.avg(1 / F.col("deliveries")).alias("noise"),
+        (F.sum("late_deliveries") / F.sum("deliveries")).alias("share")).first()
+    if row["spread"] is None:
         return math.inf
-    between = row["spread"] - row["noise"]
+    pq = row["share"] * (1.0 - row["share"])
+    between = row["spread"] - pq * row["noise"]
     if between <= 0.0:
         return math.inf
     return max(pq / between - 1.0, 0.0)
@@ -97,7 +98,7 @@ def fit_lateness(outcomes: DataFrame, as_of: datetime, half_life_days: float = H
     if prior_strength is None:
         checkpoint_root(outcomes.sparkSession)
         per_supplier = per_supplier.checkpoint()
-        prior_strength = estimate_prior_strength(per_supplier, market)
+        prior_strength = estimate_prior_strength(per_supplier)
     k = F.lit(prior_strength)
     own = (F.col("weighted_late") + k * F.lit(market)) / (F.col("weighted_deliveries") + k)
     forecast = per_supplier.select(

@@ -4,6 +4,8 @@ and on held-out later deliveries it does no worse than the market-wide rate."""
 from __future__ import annotations
 
 import math
+
+import pytest
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ def test_forecast_matches_direct_computation(spark, data_root):
     assert all(math.isclose(got[s], expected[s], rel_tol=1e-9) for s in got)
 
     # The estimated strength: variance of raw rates beyond binomial noise, by direct computation.
-    pq = market * (1 - market)
+    share = sum(late for *_, late in per.values()) / len(w)
+    pq = share * (1 - share)
     rates = [late / n for _, _, n, late in per.values()]
     mean = sum(rates) / len(rates)
     spread = sum((r - mean) ** 2 for r in rates) / len(rates)
@@ -45,7 +48,7 @@ def test_forecast_matches_direct_computation(spark, data_root):
     k = 1e12 if between <= 0 else max(pq / between - 1, 0)
     estimated = {s: (wl + k * market) / (wn + k) for s, (wn, wl, _, _) in per.items()}
     got = {r["supplier"]: r["late_probability"] for r in fc.supplier_lateness_forecast(tables).collect()}
-    assert all(math.isclose(got[s], estimated[s], rel_tol=1e-6) for s in got)
+    assert got == pytest.approx(estimated, rel=1e-6, abs=1e-9)
 
 
 def test_forecast_holds_up_on_later_deliveries(spark, data_root):
