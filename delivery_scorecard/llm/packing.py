@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from .words import chunks
 #: Pieces per block, on average.
 BLOCK_PIECES = 2000
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 8, 4
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 
 #: The pre-tokenizer's rule of byte-level encodings.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,11 +50,11 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _word(self, text: str) -> bytes:
-        if max(text, default=" ") < "ɐ" and not any(s in text for s in self.special):
+        if (text.isascii() or max(text) < "ɐ") and not any(s in text for s in self.special):
             ids = self.latin.encode_ordinary(text)
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids. A token may start with one blank but never spans one, so the text
