@@ -101,13 +101,14 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id
 def best_fit(lengths: np.ndarray, order: np.ndarray, bins: list[list[int]], capacity: int) -> list[list[int]]:
     """The bins with the documents of `order` added, each where it leaves least room."""
     by_room: dict[int, list[int]] = {}
+    sizes = lengths.tolist()
     rooms = 0  # bit r is set where some bin has r free places
     for k, held in enumerate(bins):
-        room = capacity - int(lengths[held].sum())
+        room = capacity - sum(map(sizes.__getitem__, held))
         by_room.setdefault(room, []).append(k)
         rooms |= 1 << room
     for item in order.tolist():
-        size = int(lengths[item])
+        size = sizes[item]
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
             k = by_room[room].pop()
@@ -122,22 +123,28 @@ def best_fit(lengths: np.ndarray, order: np.ndarray, bins: list[list[int]], capa
     return bins
 
 
+def fills(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> np.ndarray:
+    """How full each bin is, from 0 to 1."""
+    length = lengths.tolist().__getitem__
+    return np.fromiter((sum(map(length, held)) for held in bins), float, len(bins)) / capacity
+
+
 def quality(lengths: np.ndarray, bins: list[list[int]], capacity: int) -> float:
     """Mean squared fill: of two packings with as many bins, the more uneven one is nearer to saving one."""
-    fill = np.array([lengths[b].sum() for b in bins]) / capacity
-    return float((fill**2).sum() / max(len(bins), 1))
+    return float((fills(lengths, bins, capacity)**2).sum() / max(len(bins), 1))
 
 
 def crossed(lengths: np.ndarray, one: list[list[int]], other: list[list[int]], capacity: int,
             random: np.random.Generator) -> list[list[int]]:
     """A packing with some of the fullest bins of `one` put into `other`."""
-    fill = np.array([lengths[b].sum() for b in one]) / capacity
+    fill = fills(lengths, one, capacity)
     chosen = [one[k] for k in np.flatnonzero(random.random(len(one)) < 0.5 * fill**8)]
     placed = np.zeros(len(lengths), bool)
     placed[[i for b in chosen for i in b]] = True
+    taken = placed.tolist().__getitem__
     whole, loose = list(map(list, chosen)), []
     for held in other:
-        if placed[held].any() or random.random() < 0.02:
+        if any(map(taken, held)) or random.random() < 0.02:
             loose += [i for i in held if not placed[i]]
         else:
             whole.append(list(held))
@@ -148,19 +155,23 @@ def crossed(lengths: np.ndarray, one: list[list[int]], other: list[list[int]], c
 def evolved(lengths: np.ndarray, capacity: int, seed: int, elites: list[list[list[int]]]) -> list[list[int]]:
     """The best packing after GENERATIONS of crossing, starting from the elites and best-fit ones."""
     random = np.random.default_rng(seed)
-    people = list(elites)
+
+    def rated(packing: list[list[int]]) -> tuple[float, list[list[int]]]:
+        return -quality(lengths, packing, capacity), packing
+
+    people = list(map(rated, elites))
     while len(people) < POPULATION:
         noise = lengths * (1 + 0.1 * len(people) * random.random(len(lengths)))
-        people.append(best_fit(lengths, np.argsort(-noise, kind="stable"), [], capacity))
-    people.sort(key=lambda p: -quality(lengths, p, capacity))
+        people.append(rated(best_fit(lengths, np.argsort(-noise, kind="stable"), [], capacity)))
+    people.sort(key=lambda person: person[0])
     least = -(-int(lengths.sum()) // capacity)
     for _ in range(GENERATIONS):
-        if len(people[0]) <= least:
+        if len(people[0][1]) <= least:
             break
         a, b = random.choice(POPULATION, 2, replace=False)
-        people[-1] = crossed(lengths, people[a], people[b], capacity, random)
-        people.sort(key=lambda p: -quality(lengths, p, capacity))
-    return people[0]
+        people[-1] = rated(crossed(lengths, people[a][1], people[b][1], capacity, random))
+        people.sort(key=lambda person: person[0])
+    return people[0][1]
 
 
 def _evolve_islands(items: DataFrame, capacity: int) -> DataFrame:
