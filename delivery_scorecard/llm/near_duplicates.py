@@ -156,16 +156,92 @@ def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame
             .mapInArrow(measure, "a long, b long, distance double, linked boolean").checkpoint())
 
 
+def _packed(placed: DataFrame, parts: int) -> DataFrame:
+    """The pivots of all nodes, in one row per batch and part of the hash range.
+
+    Each row lists its nodes once, with their sizes and how many of its pivots each has, so a pivot
+    takes some ten bytes of the shuffle.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, rows = np.unique(batch.column(0).to_numpy(), return_index=True)
+            batch = batch.take(pa.array(rows))
+            pivots, bounds = batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(2).offsets.to_numpy()
+            held = np.diff(bounds)
+            row, place = np.repeat(np.arange(len(nodes)), held), np.arange(len(pivots)) - np.repeat(bounds[:-1], held)
+            part = (pivots % np.uint64(parts)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            part, row = part[order], row[order]
+            new_part = np.append(True, part[1:] != part[:-1])[:len(part)]
+            heads = np.flatnonzero(new_part | np.append(True, row[1:] != row[:-1])[:len(row)])
+            starts = np.flatnonzero(new_part)
+            of_items = pa.array(np.append(starts, len(part)).astype(np.int32))
+            of_nodes = pa.array(np.append(np.searchsorted(heads, starts), len(heads)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[starts]),
+                 *(pa.ListArray.from_arrays(of_nodes, pa.array(x)) for x in (
+                     nodes[row[heads]], batch.column(1).to_numpy()[row[heads]].astype(np.int32),
+                     np.diff(np.append(heads, len(part))).astype(np.int32))),
+                 *(pa.ListArray.from_arrays(of_items, pa.array(x)) for x in (
+                     (pivots[order] >> np.uint64(32)).astype(np.uint32).view(np.int32), place[order].astype(np.int32)))],
+                names=["part", "nodes", "sizes", "held", "pivots", "places"])
+
+    return placed.select("node", "n_shingles", "pivots").mapInArrow(
+        pack, "part int, nodes array<long>, sizes array<int>, held array<int>, pivots array<int>, places array<int>")
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of the regions that hold more than one node, from all packed rows of a part.
+
+    Of every pivot only the first node is kept in memory, however many follow. Pivots that agree in
+    part and upper half count as one, which can only add comparisons.
+    """
+    pivot, node, size, place = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+    sent = np.zeros(0, bool)
+    for batch in batches:
+        nodes, sizes, held, pivots, places = (batch.column(i).flatten().to_numpy() for i in range(1, 6))
+        part = np.repeat(batch.column(0).to_numpy().astype(np.int64), np.diff(batch.column(4).offsets.to_numpy()))
+        pivot = np.concatenate((pivot, part << 32 | pivots.view(np.uint32)))
+        order = np.argsort(pivot, kind="stable")
+        pivot = pivot[order]
+        node = np.concatenate((node, np.repeat(nodes, held)))[order]
+        size = np.concatenate((size, np.repeat(sizes, held)))[order]
+        place = np.concatenate((place, places))[order]
+        sent = np.concatenate((sent, np.zeros(len(places), bool)))[order]
+        first = np.flatnonzero(np.append(True, pivot[1:] != pivot[:-1])[:len(pivot)])
+        if not len(first):
+            continue
+        many = np.diff(np.append(first, len(pivot)))
+        shared = np.logical_or.reduceat(sent | (node != np.repeat(node[first], many)), first)
+        out = np.repeat(shared, many) & ~sent
+        yield pa.RecordBatch.from_arrays([pa.array(x[out]) for x in (pivot, node, size, place)], names=["pivot", "node", "size", "place"])
+        pivot, node, size, place, sent = pivot[first], node[first], size[first], place[first], shared
+
+
+def _regions(placed: DataFrame) -> DataFrame:
+    """Node, size and smallest place of every member of each region with more than one node.
+
+    Near copies share most of their pivots, so many regions have the same members; these become one.
+    """
+    parts = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = (_packed(placed, parts).repartitionById(parts, F.col("part"))
+               .mapInArrow(_shared, "pivot long, node long, size int, place int").checkpoint())
+    same = members.groupBy("pivot").agg(F.xxhash64(F.sum(F.xxhash64("node").cast("decimal(38,0)"))).alias("region"))
+    return (members.join(same, "pivot").groupBy("region", "node").agg(F.max("size").alias("size"), F.min("place").alias("place"))
+            .withColumnRenamed("region", "pivot"))
+
+
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
-    spread = placed.select("node", F.col("n_shingles").alias("size"), F.posexplode("pivots").alias("place", "pivot"))
-    regions = sized(spread.groupBy("pivot").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-                    .where("centre < last").select("pivot", "centre"))
-    members = spread.join(regions, "pivot").distinct().checkpoint()
-    centres = members.where("node = centre").select("pivot", F.col("size").alias("centre_size"), F.col("place").alias("centre_place"))
-    first = (members.where("node > centre").join(centres, "pivot")
+    members = _regions(placed).checkpoint()
+    centres = (members.groupBy("pivot").agg(F.min(F.struct("node", "size", "place")).alias("its"))
+               .select("pivot", F.col("its.node").alias("centre"), F.col("its.size").alias("centre_size"), F.col("its.place").alias("centre_place")))
+    members = members.join(centres, "pivot")
+    first = (members.where("node > centre")
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
              .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
+    members = members.drop("centre_size", "centre_place")
     measured = _measured(docs, placed, first)
     links = measured.where("linked").select("a", "b")
     members = (members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("node"), "distance"), ["centre", "node"], "left")
@@ -188,7 +264,9 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
                  .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")).distinct())
         links = links.union(_measured(docs, placed, pairs).where("linked").select("a", "b"))
         done = chosen.select("pivot", F.col("its_node").alias("node"), F.lit(turn).alias("now"))
-        members = (members.join(done, ["pivot", "node"], "left").withColumn("turn", F.coalesce("turn", "now")).drop("now").checkpoint())
+        # A region in which nobody waits stays so, as groups only grow.
+        members = (members.join(chosen.select("pivot").distinct(), "pivot", "left_semi").join(done, ["pivot", "node"], "left")
+                   .withColumn("turn", F.coalesce("turn", "now")).drop("now").checkpoint())
         turn += 1
 
 
