@@ -62,6 +62,33 @@ def _lists(text: np.ndarray, values: np.ndarray, count: int) -> pa.Array:
                                     pa.array(values.view(np.int64)))
 
 
+def _sketches(text: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per text, for each of two to four bits a shingle, whether an odd number of shingles falls there.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    bits = np.int64(1) << np.ceil(np.log2(np.maximum(2 * sizes, 64))).astype(np.int64)
+    ends = np.cumsum(bits)
+    at = (ends - bits)[text] + (hashes & (bits[text] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(bits.sum())).astype(np.uint8) & 1
+    offsets = np.append(0, ends // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.packbits(odd))])
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose sketches do not rule out that they link."""
+
+    for batch in batches:
+        sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+        apart = np.zeros(len(batch), np.int64)
+        for i, sides in enumerate(zip(batch.column(4), batch.column(5))):
+            small, large = sorted((np.frombuffer(side.as_buffer(), np.uint8) for side in sides), key=len)
+            large = np.bitwise_xor.reduce(large.reshape(-1, len(small)), axis=0)
+            apart[i] = np.bitwise_count(small ^ large).sum()
+        near = pa.array((100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * sizes)
+        yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], names=["a", "b"])
+
+
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, sorted, and the documents that each is in.
 
@@ -85,7 +112,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def replicated(docs: DataFrame) -> DataFrame:
-    """Every document with its number of shingles, its set's node and the pivots it belongs to."""
+    """Every document with its number of shingles, its set's node and sketch, and the pivots it belongs to."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,11 +132,11 @@ def replicated(docs: DataFrame) -> DataFrame:
                 held = place <= np.repeat(sizes * (100 - SIMILAR_PERCENT) // 100, sizes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[row:end], batch.column(1)[row:end], pa.array(sizes), pa.array(nodes),
-                     _lists(text[held], hashes[order][held], texts.count)],
-                    names=["doc_id", "text_hash", "n_shingles", "node", "pivots"])
+                     _lists(text[held], hashes[order][held], texts.count), _sketches(text, hashes, sizes)],
+                    names=["doc_id", "text_hash", "n_shingles", "node", "pivots", "sketch"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-            .mapInArrow(assign, "doc_id long, text_hash long, n_shingles long, node long, pivots array<long>"))
+            .mapInArrow(assign, "doc_id long, text_hash long, n_shingles long, node long, pivots array<long>, sketch binary"))
 
 
 def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
@@ -117,16 +144,18 @@ def _may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column)
     return (100 + SIMILAR_PERCENT) * F.least(size_a - place_a, size_b - place_b) >= SIMILAR_PERCENT * (size_a + size_b)
 
 
-def _measured(docs: DataFrame, placed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes with their exact distance and whether they link.
+def _measured(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes that may link, with their exact distance and whether they do.
 
-    The shingles of one text per node are gathered again and sent to the node's pairs.
+    Pairs that sketches show to be apart are left out. For the others, the shingles of one text per
+    node are gathered again and sent to the node's pairs.
     """
-    pairs = pairs.checkpoint()
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_close, "a long, b long").checkpoint()
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
-    row = F.min(F.struct("doc_id", "text_hash"))
-    wanted = (placed.select("node", "doc_id", "text_hash").join(sized(sides.select("node").distinct()), "node")
-              .groupBy("node").agg(row.alias("row")).select(F.col("row.doc_id").alias("its_id"), F.col("row.text_hash").alias("its_hash")))
+    wanted = (nodes.join(sized(sides.select("node").distinct()), "node")
+              .select(F.col("doc_id").alias("its_id"), F.col("text_hash").alias("its_hash")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,6 +264,9 @@ def _regions(placed: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     members = _regions(placed).checkpoint()
+    row = F.min(F.struct("doc_id", "text_hash", "n_shingles", "sketch")).alias("row")
+    nodes = (placed.drop("pivots").join(sized(members.select("node").distinct()), "node").groupBy("node").agg(row)
+             .select("node", "row.*").checkpoint())
     centres = (members.groupBy("pivot").agg(F.min(F.struct("node", "size", "place")).alias("its"))
                .select("pivot", F.col("its.node").alias("centre"), F.col("its.size").alias("centre_size"), F.col("its.place").alias("centre_place")))
     members = members.join(centres, "pivot")
@@ -242,7 +274,7 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
              .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
     members = members.drop("centre_size", "centre_place")
-    measured = _measured(docs, placed, first)
+    measured = _measured(docs, nodes, first)
     links = measured.where("linked").select("a", "b")
     members = (members.join(measured.select(F.col("a").alias("centre"), F.col("b").alias("node"), "distance"), ["centre", "node"], "left")
                .withColumn("turn", F.when(F.col("node") == F.col("centre"), 0)).checkpoint())
@@ -262,7 +294,7 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         pairs = (label.join(chosen, "pivot").where((F.col("component") != F.col("its_component")) & near)
                  .where(_may_link(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
                  .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")).distinct())
-        links = links.union(_measured(docs, placed, pairs).where("linked").select("a", "b"))
+        links = links.union(_measured(docs, nodes, pairs).where("linked").select("a", "b"))
         done = chosen.select("pivot", F.col("its_node").alias("node"), F.lit(turn).alias("now"))
         # A region in which nobody waits stays so, as groups only grow.
         members = (members.join(chosen.select("pivot").distinct(), "pivot", "left_semi").join(done, ["pivot", "node"], "left")
