@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Links that one task handles; few links are not spread over many tasks and files.
+LINKS_PER_TASK = 250_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it can reach, for every node of the links (a, b).
@@ -13,16 +16,18 @@ def components(links: DataFrame) -> DataFrame:
     it, until every component is a star. Only minima are gathered per node, so a node may have any
     number of neighbours.
     """
-    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct()
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct().checkpoint()
+    tasks, before = 2 + edges.count() // LINKS_PER_TASK, None
+    edges = edges.coalesce(tasks)
     while True:
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        large = (both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
+                 .coalesce(tasks).distinct().coalesce(tasks))
         least = large.groupBy("high").agg(F.min("low").alias("least"))
         small = large.join(least, "high")
         edges = (small.select("high", "least").union(small.where("low > least").select("low", "least"))
-                 .toDF("high", "low").distinct().checkpoint())
+                 .toDF("high", "low").coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.toDF("node", "component").union(edges.select("low", "low").distinct())

@@ -280,14 +280,14 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
                .withColumn("turn", F.when(F.col("node") == F.col("centre"), 0)).checkpoint())
     reach, turn = (100 - SIMILAR_PERCENT) / 100 + 1e-9, 1
     while True:
-        joined = components(links)
+        joined = sized(components(links))
         label = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         home = joined.toDF("centre", "home")
         label = label.join(home, "centre", "left").withColumn("home", F.coalesce("home", "centre"))
         # Members apart from the first centre's group become centres, ever more of them per turn.
         waiting = F.row_number().over(Window.partitionBy("pivot").orderBy("node"))
-        chosen = (label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 8**turn)
-                  .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))).checkpoint())
+        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 8**turn)
+                       .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))))
         if chosen.isEmpty():
             return links
         near = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= reach, F.lit(True))
