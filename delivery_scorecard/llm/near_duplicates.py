@@ -284,14 +284,16 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         label = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         home = joined.toDF("centre", "home")
         label = label.join(home, "centre", "left").withColumn("home", F.coalesce("home", "centre"))
-        # Members apart from the first centre's group become centres, ever more of them per turn.
+        # Members apart from the first centre's group become centres, ever more of them per turn: one
+        # more often connects most of a large group, which then needs no comparisons. Earlier centres
+        # have met all others.
         waiting = F.row_number().over(Window.partitionBy("pivot").orderBy("node"))
-        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 8**turn)
+        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 4 ** (turn - 1))
                        .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))))
         if chosen.isEmpty():
             return links
         near = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= reach, F.lit(True))
-        pairs = (label.join(chosen, "pivot").where((F.col("component") != F.col("its_component")) & near)
+        pairs = (label.where("turn IS NULL").join(chosen, "pivot").where((F.col("component") != F.col("its_component")) & near)
                  .where(_may_link(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
                  .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")).distinct())
         links = links.union(_measured(docs, nodes, pairs).where("linked").select("a", "b"))
