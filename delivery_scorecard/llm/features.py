@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .words import Texts, _range_hashes, chunks
@@ -36,12 +36,14 @@ def sums_per_text(texts: Texts, weights: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Labels and distinct features of at most `rows` labelled documents, as many of each class as
-    there are, chosen by a hash of their id. A document with two labels counts as the higher."""
+    """Labels and distinct features of at most `rows` labelled documents, chosen by a hash of their id.
+
+    One order over all labels keeps each class's share, however many labels there are. A document
+    with two labels counts as the higher.
+    """
     known = (labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")).dropna()
              .groupBy("doc_id").agg(F.max("label").alias("label")))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= rows // 2).select("doc_id", "label")
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
