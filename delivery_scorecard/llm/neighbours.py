@@ -3,8 +3,10 @@
 Every tree gives a vector a long string of bits, the sides of random hyperplanes it lies on, and
 keeps the strings in a sorted array. A query descends in each tree to the rows that share its
 longest prefix, then ascends in all trees at once, to ever shorter prefixes, until it has met enough
-candidates, whose exact inner products decide. Rows are dealt into blocks, each with a forest of
-its own, so an index of any size is a matter of more blocks; queries are dealt into blocks too.
+candidates, whose exact inner products decide. The bits tell directions only, so vectors of
+different length are kept in layers with a forest each, and a query searches them all. Rows are
+dealt into blocks with forests of their own, so an index of any size is a matter of more blocks;
+queries are dealt into blocks too.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ TREES, BITS = 96, 20
 #: A query ascends until it has met this many rows per row of the block, the same row counting once
 #: per tree. Fewer are enough where near rows lie much nearer than the rest.
 MET_SHARE = 0.4
+#: Within a layer no vector is shorter than this share of the longest.
+LAYER_RATIO = 0.8
 
 SCHEMA = "query_id long, vec_id long, score double"
 
@@ -61,17 +65,28 @@ class Forest:
             yield np.flatnonzero(found)
 
 
+def layers(vectors: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of vectors of similar length, the longest first."""
+    lengths = np.maximum(np.linalg.norm(vectors / np.abs(vectors).max(), axis=1), 1e-300)
+    layer = np.floor(np.log(lengths / lengths.max()) / np.log(LAYER_RATIO))
+    order = np.argsort(layer, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(layer[order])) + 1)
+
+
 def nearest(index: pd.DataFrame, queries: pd.DataFrame, count: int) -> pd.DataFrame:
     """The `count` nearest rows of one block found for each query of another."""
     if index.empty or queries.empty:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": int, "vec_id": int})
     ids, vectors = index["vec_id"].to_numpy(), np.array(index["vector"].tolist(), np.float64)
     asked = np.array(queries["vector"].tolist(), np.float64)
-    forest, out = Forest(vectors), []
-    met = max(int(MET_SHARE * len(ids)), 4 * count * TREES)
+    by_length, out = layers(vectors), []
+    forests = [Forest(vectors[held]) for held in by_length]
     for start in range(0, len(asked), 256):
         part = asked[start:start + 256]
-        for query_id, query, rows in zip(queries["vec_id"].to_numpy()[start:], part, forest.candidates(part, met), strict=False):
+        found = zip(*(forest.candidates(part, max(int(MET_SHARE * len(held)), 4 * count * TREES))
+                      for held, forest in zip(by_length, forests, strict=True)), strict=True)
+        for query_id, query, met in zip(queries["vec_id"].to_numpy()[start:], part, found, strict=False):
+            rows = np.concatenate([held[at] for held, at in zip(by_length, met, strict=True)])
             rows = rows[ids[rows] != query_id]
             scores = vectors[rows] @ query
             if len(rows) > count:
