@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+#: With a country code, or an area code in brackets that is not a year.
+PHONE = r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|\((?!(?:19|20)\d\d\))\d{2,6}\))(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 NUMBER = r"(?<![\p{L}\p{N}.])\d{3,4}(?:[ -]?\d{3,4}){2,4}(?![\p{L}\p{N}])"
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа")
