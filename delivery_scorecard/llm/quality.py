@@ -29,6 +29,8 @@ HANDED_SHARE, MIN_CERTAINTY = 0.05, 0.9
 MIN_QUALITY = 0.3
 BINS = 12
 SOURCES = 256
+#: How many of each view's features, the first ones, are codes below SOURCES and not quantities.
+CODES = (0, 2)
 
 TEXT_FEATURES = ("words", "word_length", "symbols", "exclamations", "capitals", "digits", "distinct",
                  "repeated", "line_words")
@@ -74,8 +76,17 @@ def _chance(odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
+def _edges(features: np.ndarray, codes: int) -> np.ndarray:
+    """Bounds between the bins of each feature: every code has its own bin, quantities have quantiles."""
+    inner = np.quantile(features, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
+    if codes:
+        inner = np.pad(inner, ((0, 0), (0, SOURCES - BINS)), constant_values=np.inf)
+        inner[:codes] = np.arange(1, SOURCES)
+    return inner
+
+
 def fit_view(features: np.ndarray, good: np.ndarray, edges: np.ndarray, steps: int = 300, ridge: float = 1e-3) -> View:
-    """Logistic regression on the bins of each feature."""
+    """Logistic regression on the bins of each feature. A bin without examples weighs as the average one."""
     at = _binned(features, edges)
     flat = at + np.arange(at.shape[1]) * (edges.shape[1] + 1)
     weights, moments = np.zeros(at.shape[1] * (edges.shape[1] + 1)), 1e-12
@@ -84,7 +95,8 @@ def fit_view(features: np.ndarray, good: np.ndarray, edges: np.ndarray, steps: i
         gradient = np.bincount(flat.ravel(), np.repeat(error, at.shape[1]), len(weights)) / len(good) - ridge * weights
         moments = moments + gradient**2
         weights += 0.5 * gradient / np.sqrt(moments)
-    return View(edges, weights.reshape(at.shape[1], -1))
+    seen = np.bincount(flat.ravel(), minlength=len(weights)).reshape(at.shape[1], -1) > 0
+    return View(edges, np.where(seen, weights.reshape(seen.shape), weights[flat].mean(axis=0)[:, None]))
 
 
 def calibrated(view: View, features: np.ndarray, good: np.ndarray) -> View:
@@ -104,7 +116,7 @@ def co_train(labelled: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray
     serves calibration.
     """
     aside = np.arange(len(good)) % 5 == 0
-    edges = [np.quantile(f, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T for f in labelled]
+    edges = [_edges(f, codes) for f, codes in zip(labelled, CODES, strict=True)]
     given: list[dict[int, int]] = [{}, {}]
     views: list[View] = []
     for turn in range(rounds + 1):
