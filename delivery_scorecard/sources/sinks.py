@@ -17,6 +17,9 @@ LAKE_ROOT_OPTION = "spark.delivery_scorecard.lake"
 
 BOM = "\ufeff"
 
+# File that marks a completely written table; readers skip names that begin with an underscore.
+COMPLETE_MARK = "_complete"
+
 # Rows per part file of the analyst report, the row limit of common spreadsheet tools.
 REPORT_ROWS_PER_FILE = 1_000_000
 
@@ -72,6 +75,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isFile(p))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark the table at `path` as completely written, whatever the storage's own success files do."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{COMPLETE_MARK}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether `mark_complete` was called for the table at `path`."""
+    return path_exists(spark, f"{path.rstrip('/')}/{COMPLETE_MARK}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> str:
     """Write `df` as a parquet table, replacing earlier contents by default."""
@@ -106,11 +121,16 @@ def write_tsv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE) -> str:
-    """Comma-separated report with a header, split into spreadsheet-sized part files."""
-    (_times_as_text(df).write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("maxRecordsPerFile", rows_per_file).csv(path))
+def write_report(df: DataFrame, path: str, rows_per_file: int = REPORT_ROWS_PER_FILE,
+                 one_per: str | None = None) -> str:
+    """Comma-separated report with a header, split into spreadsheet-sized part files.
+
+    With `one_per` every value of that column gets a report, a folder `<column>=<value>`, of its own.
+    """
+    writer = (_times_as_text(df).write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("maxRecordsPerFile", rows_per_file))
+    (writer.partitionBy(one_per) if one_per else writer).csv(path)
     return path
 
 
