@@ -11,6 +11,7 @@ the binning inside generated code instead of a range join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,6 +79,23 @@ def validated_bins(table: DataFrame, table_name: str, label_col: str, edge_col:
     return sorted((float(r[1]), int(r[0])) for r in table.select(label_col, edge_col).collect())
 
 
+@dataclass(frozen=True)
+class ScoreRules:
+    """A validated pair of rule tables with their bins."""
+
+    ot_scores: DataFrame
+    if_scores: DataFrame
+    ot_bins: list[tuple[float, int]]
+    if_bins: list[tuple[float, int]]
+
+
+def validated_rules(tables, ot_name: str = "ot_scores", if_name: str = "if_scores") -> ScoreRules:
+    """The two named rule tables, checked; raises RuleTableError on NULL or repeated labels or edges."""
+    ot, fill = tables[ot_name], tables[if_name]
+    return ScoreRules(ot, fill, validated_bins(ot, ot_name, "ot_bin", "time_dev"),
+                      validated_bins(fill, if_name, "if_bin", "delivered_perc"))
+
+
 def assign_bin(x: Column, bins: list[tuple[float, int]]) -> Column:
     """Bin label of `x` by left-closed intervals; 0 when unbinnable or the label is negative.
 
@@ -111,9 +129,9 @@ def ot_scores_long(ot_scores: DataFrame, categories: tuple[str, ...] = SCORED_CA
 
 def lookup_on_time_score(df: DataFrame, ot_scores: DataFrame) -> DataFrame:
     """Attach ot_score by (ot_bin, category_abbr); NULL when the pair is not in the table."""
-    return df.join(F.broadcast(ot_scores_long(ot_scores)), ["ot_bin", "category_abbr"], "left")
+    return df.join(ot_scores_long(ot_scores), ["ot_bin", "category_abbr"], "left")
 
 
 def lookup_in_full_score(df: DataFrame, if_scores: DataFrame) -> DataFrame:
     """Attach if_score by if_bin; NULL when the bin is not in the table."""
-    return df.join(F.broadcast(if_scores.select("if_bin", "if_score")), "if_bin", "left")
+    return df.join(if_scores.select("if_bin", "if_score"), "if_bin", "left")

@@ -1,13 +1,16 @@
-"""Jobs over the business calendar and the two score rule tables."""
+"""Jobs over the business calendar and the score rule tables, and the import of rule sheets."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.binning import interval_rows, ot_scores_long, rule_problems, validated_bins
 from ..rules import CALENDAR_CUTOFF
-from ..sources.tables import Tables, scan_calendar
+from ..schemas import RULE_TABLES
+from ..sources.tables import Tables, read_score_table, scan_calendar
 
 
 def calendar_weeks(tables: Tables, since: str = CALENDAR_CUTOFF) -> DataFrame:
@@ -37,6 +40,31 @@ def rule_table_validation(tables: Tables) -> DataFrame:
     return rule_problems(tables.ot_scores, tables.if_scores)
 
 
+def import_rule_sheets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The rule tables of both markets from their sheet exports `<folder>/<table>.csv`, typed.
+
+    A cell that is no number, a label that is not whole, and NULL or repeated edges or labels stop
+    the import. `Tables(...).with_tables(**import_rule_sheets(...))` scores by the imported rules.
+    """
+    sheets = {name: read_score_table(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
+              for name, schema in RULE_TABLES.items()}
+    for name, sheet in sheets.items():
+        label, edge, *_ = sheet.columns
+        validated_bins(sheet, name, label, edge)
+    return sheets
+
+
+def rule_rows(rule_tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per table, rule row and score column, NULL scores kept."""
+    def long(name: str, table: DataFrame) -> DataFrame:
+        label, edge, *scores = table.columns
+        cells = table.unpivot([label, edge], scores, "score_column", "score")
+        return cells.select(F.lit(name).alias("table_name"), F.col(label).alias("bin_label"),
+                            F.col(edge).alias("lower_edge"), "score_column", "score")
+
+    return reduce(DataFrame.unionByName, [long(*item) for item in rule_tables.items()])
+
+
 def calendar_weeks_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reported calendar days with their business week."""
     return calendar_weeks(Tables(spark, folder))

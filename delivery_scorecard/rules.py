@@ -48,5 +48,5 @@ class MarketRules:
 # DE shifts the window start by one day so that a Friday slot counts in the next week.
 DE = MarketRules(country="DE", excluded_sku_prefixes=("VPM", "VBM", "OTH", "SRY"), week_shift_days=1)
 
-# UK scores no lines; it reports raw ratios and drops packaging SKUs.
+# UK keeps the day of the window start and drops packaging SKUs.
 UK = MarketRules(country="UK", excluded_sku_prefixes=("PCK",), week_shift_days=0)

@@ -56,6 +56,11 @@ SCORED_CATEGORIES = ("BAK", "DAI", "PHF", "PTN", "PRO", "SPI", "DRY")
 OT_SCORES = struct(("ot_bin", I), ("time_dev", D), *[(c, D) for c in SCORED_CATEGORIES])
 IF_SCORES = struct(("if_bin", I), ("delivered_perc", D), ("if_score", D))
 
+# Every score rule table: each market has a pair of its own.
+RULE_TABLES = {"ot_scores": OT_SCORES, "if_scores": IF_SCORES, "uk_ot_scores": OT_SCORES, "uk_if_scores": IF_SCORES}
+
+SUPPLIER_MASTER = struct(("supplier_id", L), ("canonical_name", S), ("country", S))
+
 OPERATIONAL_TABLES = {
     "purchase_order": PURCHASE_ORDER,
     "po_line": PO_LINE,
@@ -67,8 +72,8 @@ OPERATIONAL_TABLES = {
 ALL_TABLES = {
     **OPERATIONAL_TABLES,
     "business_calendar": BUSINESS_CALENDAR,
-    "ot_scores": OT_SCORES,
-    "if_scores": IF_SCORES,
+    **RULE_TABLES,
+    "supplier_master": SUPPLIER_MASTER,
 }
 
 DE_EXTRACT = struct(
@@ -104,6 +109,15 @@ UK_METRICS = struct(
     ("received_perc", D), ("iq_reference", L), ("usable_perc", D), ("rejected_perc", D),
 )
 UK_METRICS_COLUMNS = tuple(f.name for f in UK_METRICS.fields)
+UK_SCORECARD_COLUMNS = (*UK_METRICS_COLUMNS, "category_abbr", "ot_score", "if_score", "iq_score", "composite_score")
+
+# Columns of the warehouse table that both markets share.
+MARKETS_SCORECARD = struct(
+    ("country", S), ("dc", S), ("business_week", S), ("supplier", S), ("po_number", S), ("category_abbr", S),
+    ("sku_code", S), ("total_ordered_units", L), ("total_received_units", L), ("rejected_units", L),
+    ("time_dev_hours", D), ("ot_score", D), ("delivered_perc", D), ("if_score", D), ("iq_score", D),
+    ("composite_score", D), ("updated_at", L),
+)
 
 RULE_PROBLEMS = struct(
     ("table_name", S), ("problem", S), ("column_name", S), ("bin_label", I), ("value", D),
@@ -112,8 +126,9 @@ RULE_PROBLEMS = struct(
 __all__ = [
     "ArrayType", "BooleanType", "DateType", "struct",
     "PURCHASE_ORDER", "PO_LINE", "DELIVERY", "DELIVERY_LINE", "STOCK_ADJUSTMENT", "QC_SAMPLE",
-    "BUSINESS_CALENDAR", "OT_SCORES", "IF_SCORES", "SCORED_CATEGORIES",
+    "BUSINESS_CALENDAR", "OT_SCORES", "IF_SCORES", "RULE_TABLES", "SUPPLIER_MASTER", "SCORED_CATEGORIES",
     "OPERATIONAL_TABLES", "ALL_TABLES", "DE_EXTRACT", "DE_SCORECARD", "DE_SCORECARD_COLUMNS",
     "PUBLISHED_SCORECARD", "UK_EXTRACT", "UK_EXTRACT_KEY", "UK_METRICS", "UK_METRICS_COLUMNS",
+    "UK_SCORECARD_COLUMNS", "MARKETS_SCORECARD",
     "RULE_PROBLEMS",
 ]

@@ -11,11 +11,18 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from .. import schemas
 from ..rules import CALENDAR_CUTOFF
 
+# A number as a sheet export writes it: decimal point, optional sign and exponent, or an infinity.
+SHEET_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$|^\s*[+-]?[Ii]nf(inity)?\s*$"
+
+
+class SheetError(ValueError):
+    """A sheet holds a cell that does not fit its column."""
+
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns of `schema` from `df`, cast to their declared types."""
@@ -65,6 +72,9 @@ class Tables:
     business_calendar = property(lambda self: self["business_calendar"])
     ot_scores = property(lambda self: self["ot_scores"])
     if_scores = property(lambda self: self["if_scores"])
+    uk_ot_scores = property(lambda self: self["uk_ot_scores"])
+    uk_if_scores = property(lambda self: self["uk_if_scores"])
+    supplier_master = property(lambda self: self["supplier_master"])
 
 
 def scan_calendar(calendar: DataFrame, since: str = CALENDAR_CUTOFF) -> DataFrame:
@@ -100,13 +110,25 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, schema: Struct
 def read_score_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Load a rule table kept as a sheet export (CSV with a header) or any Spark format.
 
-    Cells are converted to the declared numeric types by column name; extra columns are ignored.
+    Every cell of a sheet is text. Columns are found by name, extra ones are ignored, and an empty
+    cell is NULL. A cell that is no number, or a label that is not whole (1.5), raises SheetError:
+    a rule table with a silently changed label would score every line of that bin wrongly.
     """
     if fmt != "csv":
         return conform(spark.read.format(fmt).load(path), schema)
     sheet = spark.read.option("header", True).csv(path)
-    # Sheets write whole numbers as 1 or as 1.0.
-    return sheet.select(*(F.col(f.name).cast("double").cast(f.dataType).alias(f.name) for f in schema.fields))
+    cells = sheet.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) for f in schema.fields])
+    faults = []
+    for f in schema.fields:
+        number = F.when(F.col(f.name).rlike(SHEET_NUMBER), F.col(f.name).try_cast("double"))
+        fits = number.isNotNull()
+        if isinstance(f.dataType, IntegralType):
+            fits &= F.coalesce(number == number.try_cast(f.dataType), F.lit(False))
+        faults.append(F.when(F.col(f.name).isNotNull() & ~fits, F.concat(F.lit(f"{f.name} = "), f.name)))
+    found = cells.select(F.explode(F.array_compact(F.array(*faults))).alias("cell")).limit(10).collect()
+    if found:
+        raise SheetError(f"{path}: {', '.join(sorted(r['cell'] for r in found))}")
+    return cells.select(*[F.col(f.name).cast("double").cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def job_over_tables(fn: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:

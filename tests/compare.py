@@ -13,7 +13,8 @@ from delivery_scorecard.plans.de import de_extract_job
 from delivery_scorecard.plans.uk import uk_extract_job
 
 TABLES = ("purchase_order", "po_line", "delivery", "delivery_line", "stock_adjustment",
-          "qc_sample", "business_calendar", "ot_scores", "if_scores")
+          "qc_sample", "business_calendar", "ot_scores", "if_scores", "uk_ot_scores", "uk_if_scores",
+          "supplier_master")
 
 
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
