@@ -19,8 +19,16 @@ BLANKS = b" \t\n\v\f\r"
 CHUNK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 3
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[list(BLANKS)] = False
+
+
+def word_bytes(separators: bytes) -> np.ndarray:
+    """For every byte value whether it belongs to words; the separators, ASCII characters, do not."""
+    inside = np.ones(256, bool)
+    inside[list(separators)] = False
+    return inside
+
+
+_IS_WORD = word_bytes(BLANKS)
 _BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_BYTES = _BYTES.copy()
 _LOWER_BYTES[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
@@ -59,10 +67,10 @@ class Texts:
     in `data`.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, is_word: np.ndarray = _IS_WORD):
         self.data, self.offsets, self.count = data, offsets, len(offsets) - 1
         self._values = (_LOWER_BYTES if lower else _BYTES)[data]
-        inside = _IS_WORD[data]
+        inside = is_word[data]
         cuts = offsets[(offsets > 0) & (offsets < len(data))]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -109,8 +117,11 @@ def ngram_hashes(words: np.ndarray, texts: Texts, size: int) -> tuple[np.ndarray
     return at, _range_hashes(words, at, at + size)
 
 
-def chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Texts]]:
-    """The column in runs of rows of about CHUNK_BYTES: first row, end row, texts. Null is empty."""
+def chunks(column: pa.Array, lower: bool = False, is_word: np.ndarray = _IS_WORD) -> Iterator[tuple[int, int, Texts]]:
+    """The column in runs of rows of about CHUNK_BYTES: first row, end row, texts. Null is empty.
+
+    `lower` hashes A-Z like a-z; `is_word` tells the bytes of words where they are not the usual ones.
+    """
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     body = column.buffers()[2]
@@ -118,5 +129,5 @@ def chunks(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Te
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield row, end, Texts(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], lower)
+        yield row, end, Texts(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], lower, is_word)
         row = end
