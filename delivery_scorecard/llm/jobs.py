@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.sinks import checkpoint_root
+from .chosen_paths import chosen_path_groups
 from .mixing import mixed
 from .near_duplicates import near_duplicates
 from .neighbours import nearest_neighbours
 from .packing import packed
+from .phrases import collocations
 from .pii import replace_personal_data
 from .quality import quality
 from .repetition import repetition_rules
 from .secret_scan import secrets
+from .spelling import spelling_variants
 from .token_counts import token_counts
 from .toxicity import toxicity
 
@@ -69,3 +72,18 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def spelling_variants_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of the documents with their commoner spellings."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def collocations_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading collocations of each language in the documents."""
+    return collocations(table(spark, folder, "documents"))
+
+
+def chosen_path_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the documents by four-word shingles."""
+    return chosen_path_groups(table(spark, folder, "documents"))
