@@ -88,17 +88,22 @@ def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The shingles of every document with words, and the node that tells its set."""
+    """The shingles of every document with words, and the node that tells its set.
+
+    Half of each shingle's hash goes to disk. It suffices to compare two sets: two shingles of a pair of
+    documents fall together once in thousands of pairs, and then count as one of hundreds.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, texts in chunks(batch.column(0), lower=True):
                 text, hashes = _shingle_sets(texts)
                 bounds = np.searchsorted(text, np.arange(texts.count + 1))
-                shingles = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)))
+                halves = pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                shingles = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), halves)
                 yield pa.RecordBatch.from_arrays([pa.array(_nodes(hashes, bounds)), shingles], names=["node", "shingles"]).filter(pa.array(np.diff(bounds) > 0))
 
-    return docs.select("text").mapInArrow(sets, "node long, shingles array<long>")
+    return docs.select("text").mapInArrow(sets, "node long, shingles array<int>")
 
 
 def _groups(sets: list[np.ndarray]) -> np.ndarray:
