@@ -296,6 +296,26 @@ def supplier_share_per_dc(tables: Tables, top: int = 5) -> DataFrame:
                          _share(F.col("ordered_units"), F.col("dc_ordered_units")).alias("share"))
 
 
+def supplier_peer_comparison(tables: Tables) -> DataFrame:
+    """Each supplier's mean composite score beside that of its peers: for every line, the other suppliers'
+    mean at the same centre in the same category.
+
+    Lines without peers are left out of both means. NULL is a supplier of its own. All sums are taken per
+    centre, category and supplier first, so no line meets another.
+    """
+    own = de_scorecard(tables).where("composite_score is not null").groupBy("dc", "category_abbr", "supplier").agg(
+        _count().alias("n"), F.sum("composite_score").alias("score"))
+    place = Window.partitionBy("dc", "category_abbr")
+    others = F.sum("n").over(place) - F.col("n")
+    peers = own.withColumns({"others": others, "others_score": F.sum("score").over(place) - F.col("score")})
+    compared = F.col("others") > 0
+    lines = F.sum(F.when(compared, F.col("n")).otherwise(0))
+    return peers.groupBy("supplier").agg(
+        F.sum("n").alias("line_count"), lines.alias("compared_lines"),
+        _share(F.sum(F.when(compared, F.col("score"))), lines).alias("avg_composite_score"),
+        _share(F.sum(F.when(compared, F.col("n") * F.col("others_score") / F.col("others"))), lines).alias("avg_peer_score"))
+
+
 def weekday_lateness(tables: Tables) -> DataFrame:
     """Mean time deviation and on-time share per centre and weekday of the window start."""
     sc = de_scorecard(tables).withColumn("weekday", F.date_format("delivery_date_time_start", "EEE"))
@@ -364,6 +384,7 @@ order_level_otif_job = job_over_tables(order_level_otif)
 scorecard_grouping_sets_job = job_over_tables(scorecard_grouping_sets)
 supplier_activity_span_job = job_over_tables(supplier_activity_span)
 supplier_share_per_dc_job = job_over_tables(supplier_share_per_dc)
+supplier_peer_comparison_job = job_over_tables(supplier_peer_comparison)
 weekday_lateness_job = job_over_tables(weekday_lateness)
 calendar_dropped_lines_job = job_over_tables(calendar_dropped_lines)
 time_dev_quantiles_approx_job = job_over_tables(time_dev_quantiles_approx)
@@ -517,3 +538,13 @@ SELECT CASE WHEN delivery_date_time_start IS NULL THEN 'no_window_start'
             WHEN lookup_day < '2018-01-01' THEN 'before_cutoff' ELSE 'outside_calendar' END AS cause,
        count(*) AS line_count
 FROM f LEFT JOIN c ON c.date_key = f.lookup_day WHERE c.date_key IS NULL GROUP BY 1"""
+SUPPLIER_PEER_COMPARISON_SQL = f"""{_SC},
+scored AS (SELECT dc, category_abbr, supplier, composite_score FROM sc WHERE composite_score IS NOT NULL),
+sellers AS (SELECT DISTINCT dc, category_abbr, supplier FROM scored),
+peer AS (SELECT s.dc, s.category_abbr, s.supplier, avg(o.composite_score) AS score
+         FROM sellers s JOIN scored o ON o.dc = s.dc AND o.category_abbr = s.category_abbr AND o.supplier IS DISTINCT FROM s.supplier
+         GROUP BY ALL)
+SELECT l.supplier, count(*) AS line_count, count(p.score) AS compared_lines,
+       avg(l.composite_score) FILTER (WHERE p.score IS NOT NULL) AS avg_composite_score, avg(p.score) AS avg_peer_score
+FROM scored l LEFT JOIN peer p ON p.dc = l.dc AND p.category_abbr = l.category_abbr AND p.supplier IS NOT DISTINCT FROM l.supplier
+GROUP BY l.supplier"""
