@@ -38,6 +38,8 @@ MIN_AGREEING = 37
 MIN_TREES = 3
 #: Most documents, and most shingles together, that are compared in full with all others of a branch.
 FEW, FEW_SHINGLES = 512, 4_000_000
+#: Nodes (8 bytes each) that are sent to all tasks to pick their sets; for more, all sets are shuffled.
+SENT_NODES = 100_000
 #: Shingles looked at together when sets are compared.
 _COLUMNS = 8192
 
@@ -165,6 +167,12 @@ def _branches(rows: DataFrame) -> DataFrame:
     return rows.join(sizes.withColumn("few", few).drop("others", "shingles"), "path")
 
 
+def _sets_of(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that a join with `nodes` needs, picked before they are shuffled if the nodes are few."""
+    nodes = nodes.distinct().checkpoint()
+    return sets.join(F.broadcast(nodes), "node", "left_semi") if nodes.count() <= SENT_NODES else sets
+
+
 def _compared_in_full(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Links from comparing the documents apart with all of their branch. The core is cut into blocks, and
     those apart join each block."""
@@ -172,7 +180,8 @@ def _compared_in_full(rows: DataFrame, sets: DataFrame) -> DataFrame:
     once = rows.groupBy("core", "who").agg(F.min("path").alias("path")).select("path")
     blocks = F.ceil(F.col("core") / FEW).cast("int")
     block = F.when(F.col("apart"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("node"), blocks).cast("int")))
-    return (rows.join(once, "path").select("path", F.explode(block).alias("block"), "node").join(sets, "node").select("path", "block", "node", "shingles")
+    dealt = rows.join(once, "path").select("path", F.explode(block).alias("block"), "node").checkpoint()
+    return (dealt.join(_sets_of(dealt.select("node"), sets), "node").select("path", "block", "node", "shingles")
             .repartition("path", "block").sortWithinPartitions("path", "block").mapInArrow(_compared, "a long, b long"))
 
 
@@ -184,7 +193,8 @@ def _confirmed(pairs: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame
 
     columns = pairs.columns
     agreeing = F.size(F.filter(F.zip_with("one", "other", lambda x, y: x == y), lambda same: same))
-    pairs = sides(known, "signature").where(agreeing >= MIN_AGREEING).select(*columns)
+    pairs = sides(known, "signature").where(agreeing >= MIN_AGREEING).select(*columns).checkpoint()
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), sets)
     shared = F.size(F.array_intersect("one", "other"))
     return sides(sets, "shingles").where(100 * shared >= SIMILAR_PERCENT * (F.size("one") + F.size("other") - shared)).select(*columns)
 
