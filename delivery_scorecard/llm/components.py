@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Links that one task handles; few links are not spread over many tasks and files.
+#: Links (16 bytes each) that one task handles. A graph of no more is contracted by a single task.
 LINKS_PER_TASK = 250_000
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the links (high, low) of one task, every node with the smallest one that it reaches."""
+    links = pa.Table.from_batches(batches, pa.schema([("high", pa.int64()), ("low", pa.int64())]))
+    nodes, ends = np.unique(np.concatenate([c.to_numpy() for c in links.columns]), return_inverse=True)
+    one, other = ends.reshape(2, -1)
+    least = np.arange(len(nodes))
+    while (least[one] != least[other]).any():
+        low, high = np.minimum(least[one], least[other]), np.maximum(least[one], least[other])
+        np.minimum.at(least, high, low)
+        while (least[least] != least).any():
+            least = least[least]
+    reached = np.flatnonzero(least != np.arange(len(nodes)))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[reached]), pa.array(nodes[least[reached]])], names=["high", "low"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it can reach, for every node of the links (a, b).
 
@@ -17,9 +36,11 @@ def components(links: DataFrame) -> DataFrame:
     number of neighbours.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where("high > low").distinct().checkpoint()
-    tasks, before = 2 + edges.count() // LINKS_PER_TASK, None
+    tasks, before = 1 + edges.count() // LINKS_PER_TASK, None
     edges = edges.coalesce(tasks)
-    while True:
+    if tasks == 1:
+        edges = edges.mapInArrow(_stars, "high long, low long").checkpoint()
+    while tasks > 1:
         both = edges.union(edges.select("low", "high")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least(F.min("other"), F.first("node")).alias("least"))
         large = (both.join(least, "node").where("other > node").select(F.col("other").alias("high"), F.col("least").alias("low"))
@@ -30,5 +51,6 @@ def components(links: DataFrame) -> DataFrame:
                  .toDF("high", "low").coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.toDF("node", "component").union(edges.select("low", "low").distinct())
+            break
         before = now
+    return edges.toDF("node", "component").union(edges.select("low", "low").distinct())

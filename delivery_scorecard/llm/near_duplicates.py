@@ -288,7 +288,7 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         # more often connects most of a large group, which then needs no comparisons. Earlier centres
         # have met all others.
         waiting = F.row_number().over(Window.partitionBy("pivot").orderBy("node"))
-        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 4 ** (turn - 1))
+        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 32 ** (turn - 1))
                        .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))))
         if chosen.isEmpty():
             return links
