@@ -4,10 +4,11 @@ A document is its set of five-word shingles, and the distance is one minus the s
 that two sets have in common. The pivots of the outer partition are single shingles in a fixed
 order, rarest first. A document's nearest pivot is its own first shingle; by the triangle
 inequality a partner within the distance R can only lie in the regions of the first R * size + 1 of
-its shingles, so it is replicated to these. Inside a region one member becomes the centre and all
-others are measured against it. What is then linked to the centre needs no further comparison; the
-rest choose centres of their own, and again the triangle inequality spares most members. This goes
-on until no member is left apart, so no link between two groups is missed.
+its shingles, so it is replicated to these. Inside a region the most central member, the one that
+shares most regions, becomes the centre and all others are measured against it. What is then linked
+to the centre needs no further comparison; the rest choose centres of their own, and again the
+triangle inequality spares most members. This goes on until no member is left apart, so no link
+between two groups is missed.
 
 Which shingles count as rare only affects speed. Copies share one node, and inside a region no
 pair is compared whose members are already connected.
@@ -32,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: Most frequent shingles that are ordered by frequency; the others come before them.
 FREQUENT_SHINGLES, MIN_FREQUENCY = 1 << 20, 10
+#: New centres that a region takes in one turn, at most; those left over wait for the next turn.
+CENTRES_PER_TURN = 1024
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -264,13 +267,15 @@ def _regions(placed: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Links (a, b) between nodes that connect all that any links connect."""
     members = _regions(placed).checkpoint()
+    # The more regions a node shares, the more central it is among its near copies.
+    members = members.join(members.groupBy("node").agg(F.count(F.lit(1)).alias("weight")), "node").checkpoint()
     row = F.min(F.struct("doc_id", "text_hash", "n_shingles", "sketch")).alias("row")
     nodes = (placed.drop("pivots").join(sized(members.select("node").distinct()), "node").groupBy("node").agg(row)
              .select("node", "row.*").checkpoint())
-    centres = (members.groupBy("pivot").agg(F.min(F.struct("node", "size", "place")).alias("its"))
+    centres = (members.groupBy("pivot").agg(F.max(F.struct("weight", "node", "size", "place")).alias("its"))
                .select("pivot", F.col("its.node").alias("centre"), F.col("its.size").alias("centre_size"), F.col("its.place").alias("centre_place")))
     members = members.join(centres, "pivot")
-    first = (members.where("node > centre")
+    first = (members.where("node != centre")
              .where(_may_link(F.col("size"), F.col("place"), F.col("centre_size"), F.col("centre_place")))
              .select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
     members = members.drop("centre_size", "centre_place")
@@ -287,14 +292,19 @@ def _links(docs: DataFrame, placed: DataFrame) -> DataFrame:
         # Members apart from the first centre's group become centres, ever more of them per turn: one
         # more often connects most of a large group, which then needs no comparisons. Earlier centres
         # have met all others.
-        waiting = F.row_number().over(Window.partitionBy("pivot").orderBy("node"))
-        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= 32 ** (turn - 1))
+        waiting = F.row_number().over(Window.partitionBy("pivot").orderBy(F.desc("weight"), "node"))
+        chosen = sized(label.where("component != home AND turn IS NULL").withColumn("waiting", waiting).where(F.col("waiting") <= min(32 ** (turn - 1), CENTRES_PER_TURN))
                        .select("pivot", *(F.col(c).alias(f"its_{c}") for c in ("node", "size", "place", "distance", "component"))))
         if chosen.isEmpty():
             return links
-        near = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= reach, F.lit(True))
-        pairs = (label.where("turn IS NULL").join(chosen, "pivot").where((F.col("component") != F.col("its_component")) & near)
-                 .where(_may_link(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
+        # Near copies meet in many regions. A member takes each region's new centres as one list, and
+        # equal lists count once, so a pair is not made again for every region that holds both.
+        theirs = chosen.groupBy("pivot").agg(F.array_sort(F.collect_list(F.struct(*(c for c in chosen.columns if c != "pivot")))).alias("its"))
+        meets = F.filter("its", lambda its: (F.col("component") != its["its_component"])
+                         & F.coalesce(F.abs(F.col("distance") - its["its_distance"]) <= reach, F.lit(True))
+                         & _may_link(F.col("size"), F.col("place"), its["its_size"], its["its_place"]))
+        lists = label.where("turn IS NULL").join(theirs, "pivot").select("node", F.transform(meets, lambda its: its["its_node"]).alias("its")).distinct()
+        pairs = (lists.select("node", F.explode("its").alias("its_node"))
                  .select(F.least("node", "its_node").alias("a"), F.greatest("node", "its_node").alias("b")).distinct())
         links = links.union(_measured(docs, nodes, pairs).where("linked").select("a", "b"))
         done = chosen.select("pivot", F.col("its_node").alias("node"), F.lit(turn).alias("now"))
