@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 #: With a country code, or an area code in brackets that is not a year.
 PHONE = r"(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?|\((?!(?:19|20)\d\d\))\d{2,6}\))(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
 NUMBER = r"(?<![\p{L}\p{N}.])\d{3,4}(?:[ -]?\d{3,4}){2,4}(?![\p{L}\p{N}])"
+#: The country code at the start of an international number; all codes not listed have three digits.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Г-жа")
 MALE_TITLES = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Г-н")
 NAME = (r"(?<!\p{L})(?:" + "|".join(FEMALE_TITLES + MALE_TITLES) + r")\.? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?")
@@ -29,6 +31,7 @@ LATIN = {"female": ("Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora",
 CYRILLIC = {"female": ("Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"),
             "male": ("Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Павел"),
             "syllables": ("ба", "вел", "го", "дар", "зи", "ка", "лем", "мо", "нар", "пе", "рос", "сан", "ту", "фе", "хан", "чи")}
+CYRILLIC_LETTERS = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 #: From this attempt on a surrogate is longer than what it replaces, so that there is room for all.
 LONGER_FROM = 3
 
@@ -41,9 +44,16 @@ def _kind(mention: Column) -> Column:
             .when(matches(NAME), "name").otherwise("digits"))
 
 
+def _is_female(mention: Column) -> Column:
+    return F.regexp_extract(mention, r"^([^\s.]+)\.? ", 1).isin(*FEMALE_TITLES)
+
+
 def _entity(mention: Column, kind: Column) -> Column:
-    """What mentions of the same entity share: digits without their format, or the text in lower case."""
-    return F.when(kind == "digits", F.regexp_replace(F.upper(mention), "[^A-Z0-9]", "")).otherwise(F.lower(mention))
+    """What mentions of the same entity share: digits without their format, the gender and name of a
+    person without the title, or the text in lower case."""
+    person = F.concat(F.when(_is_female(mention), "f ").otherwise("m "), F.lower(F.regexp_replace(mention, r"^\S+ ", "")))
+    return (F.when(kind == "digits", F.regexp_replace(F.upper(mention), "[^A-Z0-9]", ""))
+            .when(kind == "name", person).otherwise(F.lower(mention)))
 
 
 def _number(digest: Column, at: Column | int, size: int = 4) -> Column:
@@ -55,7 +65,9 @@ def _recast(text: Column, digest: Column) -> Column:
     """The text with each digit and letter replaced by one that depends on its place among these."""
     def step(done: Column, char: Column) -> Column:
         drawn = _number(digest, done["at"] * 2 % 124)
+        cyrillic = F.substring(F.lit(CYRILLIC_LETTERS), (drawn % len(CYRILLIC_LETTERS) + 1).cast("int"), F.lit(1))
         new = (F.when(char.rlike("[0-9]"), (drawn % 10).cast("string"))
+               .when(char.rlike(r"\p{IsCyrillic}"), F.when(char.rlike(r"\p{Lu}"), F.upper(cyrillic)).otherwise(cyrillic))
                .when(char.rlike(r"\p{Lu}"), F.char(drawn % 26 + 65)).when(char.rlike(r"\p{L}"), F.char(drawn % 26 + 97)))
         return F.struct((done["at"] + F.when(new.isNull(), 0).otherwise(1)).alias("at"),
                         F.concat(done["text"], F.coalesce(new, char)).alias("text"))
@@ -65,7 +77,7 @@ def _recast(text: Column, digest: Column) -> Column:
 
 def _person(mention: Column, digest: Column) -> Column:
     title = F.regexp_extract(mention, r"^\S+ ", 0)
-    female = F.regexp_replace(F.trim(title), r"\.", "").isin(*FEMALE_TITLES)
+    female = _is_female(mention)
 
     def drawn(names: dict[str, tuple[str, ...]]) -> Column:
         def pick(kind: str, at: int) -> Column:
@@ -82,7 +94,7 @@ def _surrogate(mention: Column, kind: Column, digest: Column, attempt: Column) -
     """The replacement of a mention of the entity that the digest was made from."""
     local, more = F.substring_index(mention, "@", 1), F.when(attempt >= LONGER_FROM, F.substring(digest, 100, 12)).otherwise("")
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_number(digest, i * 4) % 254 + 1).cast("string")), ".")
-    head = F.regexp_extract(mention, r"^(?:\+\d{1,3}(?=[ .-])|[A-Z]{2})?", 0)  # the country stays
+    head = F.regexp_extract(mention, f"^(?:{COUNTRY}|[A-Z]{{2}})?", 0)  # the country stays
     tail = F.substring(mention, F.length(head) + 1, F.length(mention))
     return (F.when(kind == "email", F.concat(_recast(local, digest), more, F.lit("@example.org")))
             .when(kind == "address", octets).when(kind == "name", F.concat(_person(mention, digest), F.translate(more, "0123456789", "ghijklmnop")))
@@ -93,13 +105,14 @@ def surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """`mention` and `surrogate` for every distinct mention; distinct entities get distinct ones."""
     mentions = (mentions.select("mention").distinct().withColumn("kind", _kind(F.col("mention")))
                 .withColumn("entity", _entity(F.col("mention"), F.col("kind"))).checkpoint())
-    real = mentions.select(F.lower("mention").alias("drawn")).distinct()
+    real = mentions.select(F.col("entity").alias("drawn")).distinct()
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "entity", "attempt"), 512)
     open_ = mentions.groupBy("kind", "entity").agg(F.min("mention").alias("mention")).withColumn("attempt", F.lit(0))
     settled = None
     while True:
-        tried = open_.withColumn("digest", digest).withColumn("drawn", F.lower(
-            _surrogate(F.col("mention"), F.col("kind"), F.col("digest"), F.col("attempt")))).checkpoint()
+        # Surrogates are compared like entities, so one spelling speaks for all.
+        tried = open_.withColumn("digest", digest).withColumn("drawn", _entity(
+            _surrogate(F.col("mention"), F.col("kind"), F.col("digest"), F.col("attempt")), F.col("kind"))).checkpoint()
         taken = real if settled is None else real.union(settled.select("drawn"))
         first = tried.groupBy("drawn").agg(F.min(F.struct("kind", "entity")).alias("first")).join(taken, "drawn", "left_anti")
         won = tried.join(first, "drawn").where(F.struct("kind", "entity") == F.col("first")).drop("first")
