@@ -28,14 +28,17 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group: that of the smallest doc_id. Texts without words stay."""
     return without_near_duplicates(docs)
 
 
 def replace_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, the personal data in their texts replaced by surrogates."""
     return replace_personal_data(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents in the numbers that the sources' target weights ask for, some more than once."""
     return mixed_documents(docs)
 
 
