@@ -21,7 +21,7 @@ from ..functions import (
     time_deviation,
     within_window,
 )
-from ..operators.cleaning import is_palletising_error
+from ..operators.cleaning import filter_by_label, is_palletising_error
 from ..operators.facts import agg_damaged_stock, agg_out_of_spec, last_arrival_per_line
 from ..rules import DAMAGED_GOODS_LABEL, SCORECARD_CHECK_LABEL
 from ..schemas import OPERATIONAL_TABLES, QC_SAMPLE
@@ -296,6 +296,38 @@ qc_check_summary_job = job_over_tables(qc_check_summary)
 frequent_skus_approx_job = job_over_tables(frequent_skus)
 
 
+def qc_sample_rematch(tables: Tables, label: str = SCORECARD_CHECK_LABEL) -> DataFrame:
+    """Scorecard quality samples whose order is not found, with the order named inside their id.
+
+    `found_po_number` is the longest order id that stands anywhere within the sample id, unchanged; of
+    equally long ones the one that starts first, NULL if there is none. `has_line` tells whether that
+    order has a line of the sample's SKU. Distinct sample ids are cut into pieces as long as order ids
+    are, and the pieces joined with the orders, so no id is compared with every order.
+    """
+    orders = tables.purchase_order.select("po_id").where("po_id != ''")
+    lost = (filter_by_label(tables.qc_sample, "vm_check_description", label)
+            .withColumn("po_id", extract_order_id("sample_delivery_id"))
+            .join(tables.purchase_order.select("po_id"), "po_id", "left_anti")
+            .select("sample_delivery_id", "prod_code", "vm_check_value", "checked_at"))
+    # Bounded: one number per length that an order id has.
+    lengths = [r[0] for r in orders.select(F.length("po_id")).distinct().collect()]
+    long_enough = (lost.select("sample_delivery_id").distinct()
+                   .withColumn("n", F.explode(F.lit(lengths).cast("array<int>")))
+                   .where(F.length("sample_delivery_id") >= F.col("n")))
+    last_start = F.length("sample_delivery_id") - F.col("n") + 1
+    pieces = (long_enough.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+              .withColumn("po_id", F.substring("sample_delivery_id", F.col("start"), F.col("n"))))
+    found = (pieces.join(orders, "po_id", "left_semi").groupBy("sample_delivery_id")
+             .agg(F.max(F.struct("n", -F.col("start"), "po_id"))["po_id"].alias("found_po_number")))
+    lines = tables.po_line.select(F.col("po_id").alias("found_po_number"), "prod_code", F.lit(True).alias("has_line")).distinct()
+    return (lost.join(found, "sample_delivery_id", "left").join(lines, ["found_po_number", "prod_code"], "left")
+            .select("sample_delivery_id", "prod_code", "vm_check_value", "checked_at", "found_po_number",
+                    F.coalesce("has_line", F.lit(False)).alias("has_line")))
+
+
+qc_sample_rematch_job = job_over_tables(qc_sample_rematch)
+
+
 def unparsable_qc_samples_job(spark: SparkSession, folder: str) -> DataFrame:
     """Split quality samples into clean and quarantined tables in the lake; return the
     quarantined rows as written."""
@@ -361,6 +393,18 @@ SELECT delivery_id, count(*) AS row_count, CAST(sum(received_qty) AS BIGINT) AS
 FROM delivery_line dl WHERE NOT EXISTS (SELECT 1 FROM delivery d WHERE d.delivery_id = dl.delivery_id)
 GROUP BY delivery_id"""
 UNPARSABLE_QC_SAMPLES_SQL = f"SELECT * FROM qc_sample WHERE {_ORDER_ID} IS NULL"
+QC_SAMPLE_REMATCH_SQL = f"""
+WITH lost AS (
+    SELECT * FROM qc_sample WHERE vm_check_description = 'SCORECARD'
+    AND NOT EXISTS (SELECT 1 FROM purchase_order p WHERE p.po_id = {_ORDER_ID})),
+found AS (
+    SELECT s.sample_delivery_id,
+           arg_max(p.po_id, length(p.po_id) * 1000000 - strpos(s.sample_delivery_id, p.po_id)) AS found_po_number
+    FROM (SELECT DISTINCT sample_delivery_id FROM lost) s
+    JOIN purchase_order p ON p.po_id != '' AND contains(s.sample_delivery_id, p.po_id) GROUP BY 1)
+SELECT sample_delivery_id, prod_code, vm_check_value, checked_at, found_po_number,
+       EXISTS (SELECT 1 FROM po_line l WHERE l.po_id = found_po_number AND l.prod_code = lost.prod_code) AS has_line
+FROM lost LEFT JOIN found USING (sample_delivery_id)"""
 WINDOW_ANOMALIES_SQL = """
 SELECT po_id, supplier, delivery_start_time, delivery_end_time,
        CASE WHEN delivery_start_time IS NULL THEN 'missing_start'

@@ -23,12 +23,12 @@ from ..sources.tables import Tables
 PLANNING_DATE = datetime(2021, 7, 1)
 
 
-def supplier_fill_ratios(closed_lines: DataFrame) -> tuple[DataFrame, float, float]:
+def supplier_fill_ratios(closed_lines: DataFrame, unknown: float = 1.0) -> tuple[DataFrame, float, float]:
     """Forecast fill ratio per supplier, the market's ratio, and the mean accepted units of lines
     that state no ordered units.
 
     `closed_lines` has supplier, ordered and accepted units; missing accepted units count as none.
-    Without closed lines the market's ratio is 1 and the mean 0.
+    Without closed lines the market's ratio is `unknown` and the mean 0.
     """
     stated = F.col("ordered") > 0
     a, o = F.when(stated, F.col("accepted")), F.when(stated, F.col("ordered"))
@@ -36,7 +36,7 @@ def supplier_fill_ratios(closed_lines: DataFrame) -> tuple[DataFrame, float, flo
         F.sum(a).alias("a"), F.sum(o).alias("o"), F.sum(a * a).alias("aa"), F.sum(a * o).alias("ao"), F.sum(o * o).alias("oo"),
         F.sum(F.when(~stated, F.col("accepted"))).alias("unstated"), F.count_if(~stated).alias("unstated_lines"))
     total = per_supplier.agg(*[F.sum(c).alias(c) for c in ("a", "o", "unstated", "unstated_lines")]).first()
-    market = total["a"] / total["o"] if total["o"] else 1.0
+    market = total["a"] / total["o"] if total["o"] else unknown
     mean_unstated = total["unstated"] / total["unstated_lines"] if total["unstated_lines"] else 0.0
 
     ratio = F.col("a") / F.col("o")

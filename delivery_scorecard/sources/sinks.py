@@ -106,14 +106,14 @@ def write_tsv(df: DataFrame, path: str) -> str:
     """Tab-separated export: header, UTF-8 with a byte-order mark, NULL as \\N, no index.
 
     Each part file starts with the header; the byte-order mark is the first character of the
-    first column name. Quotes inside values are doubled, blanks are kept, and timestamps are
-    keep their microseconds.
+    first column name. Quotes inside values are doubled, blanks are kept, empty text is quoted,
+    which tells it from NULL, and timestamps keep their microseconds. Rows end in a line feed.
     """
     first, *rest = df.columns
     out = _times_as_text(df).select(F.col(first).alias(BOM + first), *rest)
     (out.write.mode("overwrite")
      .option("sep", "\t").option("header", True).option("nullValue", "\\N")
-     .option("emptyValue", "").option("quote", '"').option("escape", '"')
+     .option("emptyValue", '""').option("quote", '"').option("escape", '"').option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8")
      .option("extension", "txt")
@@ -148,8 +148,10 @@ def run_copy_path(root: str, table: str, market: str, run_ts: datetime) -> str:
 
 
 def publish_run(df: DataFrame, root: str, table: str, market: str, run_ts: datetime) -> str:
-    """Write the dated tab-separated run copy of `df` under the table's folder."""
-    return write_tsv(df, run_copy_path(root, table, market, run_ts))
+    """Write the dated tab-separated run copy of `df` under the table's folder and mark it complete."""
+    path = write_tsv(df, run_copy_path(root, table, market, run_ts))
+    mark_complete(df.sparkSession, path)
+    return path
 
 
 def refresh_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> str:
