@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from delivery_scorecard.operators import facts
 from delivery_scorecard.plans import uk
-from delivery_scorecard.schemas import UK_METRICS
+from delivery_scorecard.schemas import ALL_TABLES, UK_METRICS
 
 from .compare import assert_same_rows, duck_with_facts
 
@@ -21,3 +23,11 @@ def test_uk_rejections_matches_sql(spark, data_root):
     folder = data_root / "odd"
     df = uk.uk_rejections_job(spark, str(folder))
     assert assert_same_rows(df, duck_with_facts(spark, folder), uk.UK_REJECTIONS_SQL) > 0
+
+
+def test_more_receipts_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 50, raising=False)
+    delivery = spark.createDataFrame([(d, f"order {d}", None, None, None) for d in range(40)], ALL_TABLES["delivery"])
+    lines = spark.createDataFrame([(d, f"DRY-{p}", "rice", 1, 1, 0, None, None) for d in range(40) for p in range(10)], ALL_TABLES["delivery_line"])
+    in_task = [r["count"] for r in facts.agg_receipts(delivery, lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(in_task) == 400 and max(in_task) < 100
