scorecard_line_history: read the order lines once and shuffle each booking once per line

Symptom: the history shuffled almost six times what it read.
Evidence: the order lines were read, joined and shuffled three times, twice only to list their keys; bookings were shuffled by line and time, again by line, and a third time after the keys had been added to them.
Fix: the running figures are worked out over the bookings alone, those of one time counting together, and the order lines join the resulting changes once; the period before a line's first change is made from that change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1248 -> 735 s, shuffle 7.01 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.92 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 1292 -> 822 MB; at 6 GB of input CPU 5638 -> 3138 s, shuffle 42.89 -> 19.09 GB, spill 0.00 -> 0.00 GB, read 7.29 -> 5.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1191 -> 856 MB; with hot keys, at 1 GB of input CPU 1266 -> 679 s, shuffle 6.23 -> 2.94 GB, spill 0.08 -> 0.00 GB, read 1.21 -> 0.92 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 1292 -> 839 MB.

@@ -23,8 +23,8 @@ UNIT_TOLERANCE = 0.000001
 
 
 def recorded_facts(tables: Tables, rules: MarketRules = DE) -> DataFrame:
-    """Latest arrival, damaged and out-of-spec units that were recorded for an order line at one
-    time (`recorded_at`); one row per line and time, combined before its shuffle."""
+    """The arrival, damaged or out-of-spec units of every booking for an order line, with the time
+    when it was recorded (`recorded_at`)."""
     none = {"delivery_date": "timestamp_ntz", "rejected_qty": "long", "out_of_spec_qty": "double"}
 
     def rows(df: DataFrame, recorded: str, name: str, value: Column) -> DataFrame:
@@ -39,35 +39,41 @@ def recorded_facts(tables: Tables, rules: MarketRules = DE) -> DataFrame:
                .unionByName(rows(stock, "created_at", "rejected_qty", F.col("from_value") - F.col("to_value")))
                .unionByName(rows(checks.withColumn("po_id", extract_order_id("sample_delivery_id")), "checked_at",
                                  "out_of_spec_qty", F.col("vm_check_value"))))
-    return (stacked.where(F.col("po_id").isNotNull() & F.col("prod_code").isNotNull()).groupBy(*LINE_KEY, "recorded_at")
-            .agg(F.max("delivery_date").alias("delivery_date"), F.sum("rejected_qty").alias("rejected_qty"),
-                 F.sum("out_of_spec_qty").alias("out_of_spec_qty")))
+    return stacked.where(F.col("po_id").isNotNull() & F.col("prod_code").isNotNull())
 
 
 def line_states(lines: DataFrame, facts: DataFrame) -> DataFrame:
-    """The periods of each line in `lines`: its facts, unchanged from `valid_from` to `valid_to`.
+    """Each row of `lines` once per period of its line, with the facts that held unchanged from
+    `valid_from` to `valid_to`.
 
-    A line starts with nothing arrived, damaged or out of spec (`valid_from` is NULL) and its last
-    period is open (`valid_to` is NULL). A state that comes back later is a period of its own.
+    A line starts with nothing arrived, damaged or out of spec (NULL facts and `valid_from`) and its
+    last period is open (`valid_to` is NULL). A state that comes back later is a period of its own.
     """
-    start = lines.select(*LINE_KEY).distinct()
-    recorded = start.unionByName(facts.join(start, LINE_KEY, "left_semi"), allowMissingColumns=True)
     in_order = Window.partitionBy(*LINE_KEY).orderBy(F.col("recorded_at").asc_nulls_first())
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = recorded.select(
+    # Bookings of one time count together, so only the first of them can change the state.
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = facts.select(
         *LINE_KEY, "recorded_at", F.max("delivery_date").over(so_far).alias("delivery_date"),
         F.coalesce(F.sum("rejected_qty").over(so_far), F.lit(0)).alias("rejected_qty"),
-        F.coalesce(F.sum("out_of_spec_qty").over(so_far), F.lit(0.0)).alias("out_of_spec_qty"))
-
-    def before(name: str) -> Column:
-        return F.lag(name).over(in_order)
-
-    changed = (F.col("recorded_at").isNull() | ~F.col("delivery_date").eqNullSafe(before("delivery_date"))
-               | (F.col("rejected_qty") != before("rejected_qty"))
-               | (F.abs(F.col("out_of_spec_qty") - before("out_of_spec_qty")) > UNIT_TOLERANCE))
-    return (running.withColumn("changed", changed).where("changed").drop("changed")
-            .withColumn("valid_to", F.lead("recorded_at").over(in_order))
-            .withColumnRenamed("recorded_at", "valid_from"))
+        F.coalesce(F.sum("out_of_spec_qty").over(so_far), F.lit(0.0)).alias("out_of_spec_qty"),
+        F.row_number().over(in_order).alias("booking"))
+
+    def before(name: str, at_first: float | None = None) -> Column:
+        return F.lag(name, 1, at_first).over(in_order)
+
+    changed = ((F.col("recorded_at").isNull() & (F.col("booking") == 1))
+               | ~F.col("delivery_date").eqNullSafe(before("delivery_date"))
+               | (F.col("rejected_qty") != before("rejected_qty", 0))
+               | (F.abs(F.col("out_of_spec_qty") - before("out_of_spec_qty", 0.0)) > UNIT_TOLERANCE))
+    changes = (running.withColumn("changed", changed).where("changed").drop("changed", "booking")
+               .withColumns({"next_change": F.lead("recorded_at").over(in_order), "change": F.row_number().over(in_order)}))
+    # A line's first change begins a period and ends the one before it, in which the line started.
+    begins = F.when(F.col("change") == 1, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(True)))
+    periods = lines.join(changes, LINE_KEY, "left").withColumn("begins", F.explode(begins))
+    return periods.select(
+        *lines.columns, *[F.when(F.col("begins"), F.col(n)).alias(n) for n in ("delivery_date", "rejected_qty", "out_of_spec_qty")],
+        F.when(F.col("begins"), F.col("recorded_at")).alias("valid_from"),
+        F.when(F.col("begins"), F.col("next_change")).otherwise(F.col("recorded_at")).alias("valid_to"))
 
 
 def scorecard_line_history(tables: Tables, rules: MarketRules = DE) -> DataFrame:
@@ -82,7 +88,7 @@ def scorecard_line_history(tables: Tables, rules: MarketRules = DE) -> DataFrame
     lines = join_business_week(eligible_order_lines(tables.purchase_order, tables.po_line, rules.excluded_sku_prefixes),
                                tables.business_calendar, "delivery_start_time", rules.week_shift_days, rules.calendar_cutoff)
     periods = line_states(lines, recorded_facts(tables, rules))
-    scored = score_lines(to_extract_layout(lines.join(periods, LINE_KEY), "valid_from", "valid_to"), score_rules, rules)
+    scored = score_lines(to_extract_layout(periods, "valid_from", "valid_to"), score_rules, rules)
     return scored.groupBy("po_number", "sku_code", "valid_from", "valid_to", "actual_delivery_date_time", "rejected_units",
                           "out_of_spec_units").agg(F.avg("composite_score").alias("avg_composite_score"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -50,6 +52,29 @@ def test_a_state_that_returns_is_a_period_of_its_own(spark, data_root):
     assert [(p["valid_from"], p["valid_to"], p["rejected_units"]) for p in periods] == [(None, t[4], 0), (t[4], t[5], 3), (t[5], None, 0)]
 
 
+def test_history_of_lines_without_bookings_or_with_several_at_one_time(spark, data_root):
+    t = [datetime(2020, 1, d) for d in range(1, 9)]
+    rules = Tables(spark, str(data_root / "odd"))
+    damage, order = "Ware beschaedigt", "2001BX_O1"
+    tables = made_up(spark, purchase_order=[(order, "s", "STANDARD", t[2], t[3], t[0])], po_line=[(order, s, 10, 5) for s in ("DRY-1", "DRY-2", "DRY-3", "DRY-3", "DRY-4")],
+                     stock_adjustment=[(order, "DRY-1", 3, 0, damage, t[4]), (order, "DRY-1", 0, 3, damage, t[4]),
+                                       (order, "DRY-3", 2, 0, damage, t[5]), (order, "DRY-3", 1, 0, damage, t[5]), (order, "DRY-3", 5, 5, damage, t[6]),
+                                       (order, "DRY-4", 4, 0, damage, None), (order, "DRY-4", 1, 0, damage, None), (order, "DRY-4", 2, 0, damage, t[5]),
+                                       (order, "DRY-9", 3, 0, damage, t[4]), (None, "DRY-1", 3, 0, damage, t[4]), (order, None, 3, 0, damage, t[4])])
+    tables = tables.with_tables(**{n: rules[n] for n in ("business_calendar", "ot_scores", "if_scores")})
+    history = scorecard_line_history(tables)
+    periods = Counter((p["sku_code"], p["valid_from"], p["valid_to"], p["rejected_units"]) for p in history.collect())
+    assert periods == Counter([("DRY-1", None, None, 0), ("DRY-2", None, None, 0), ("DRY-3", None, t[5], 0), ("DRY-3", t[5], None, 3),
+                               ("DRY-4", None, None, 0), ("DRY-4", None, t[5], 5), ("DRY-4", t[5], None, 7)])
+
+
+def test_history_reads_every_table_once(spark, data_root):
+    history = scorecard_line_history(Tables(spark, str(data_root / "odd")))
+    plan = history._jdf.queryExecution().optimizedPlan().toString()
+    read = Counter(re.sub(r"#\d+L?", "", line.partition("Relation ")[2]) for line in plan.splitlines() if "Relation " in line)
+    assert len(read) == 9 == read.total()
+
+
 def test_the_newest_complete_copy_is_restored_as_published(spark, scratch):
     root, first = str(scratch / f"lake-{uuid.uuid4().hex[:8]}"), datetime(2024, 3, 1, tzinfo=timezone.utc)
     texts = [None, "", " blanks ", "tab\there", "line\nbreak", "dos\r\nbreak", "return\rhere", '"quoted" "', '"', "Müller 漢字", "#hash", "\\", "\\n", "\\\"", ","]
