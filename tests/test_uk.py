@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from delivery_scorecard.operators import facts
 from delivery_scorecard.plans import uk
 from delivery_scorecard.schemas import ALL_TABLES, UK_METRICS
+from delivery_scorecard.sources.tables import Tables
 
 from .compare import assert_same_rows, duck_with_facts
 
@@ -31,3 +32,14 @@ def test_more_receipts_are_grouped_by_more_tasks(spark, monkeypatch):
     lines = spark.createDataFrame([(d, f"DRY-{p}", "rice", 1, 1, 0, None, None) for d in range(40) for p in range(10)], ALL_TABLES["delivery_line"])
     in_task = [r["count"] for r in facts.agg_receipts(delivery, lines).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(in_task) == 400 and max(in_task) < 100
+
+
+def test_reject_reasons_are_not_shuffled(spark, data_root):
+    tables = Tables(spark, str(data_root / "odd"))
+    nodes, dealt = [facts.agg_receipts(tables.delivery, tables.delivery_line)._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "RepartitionByExpression":
+            dealt.append(node.output().mkString(" "))
+    assert len(dealt) == 2 and "rejected" in " ".join(dealt) and "reject_reason" not in " ".join(dealt)
